@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import empty_strings
-from linkgraph.settings import DAMPING, INITIAL_RANK, ROUNDS, enable_checkpoints, shuffle_partitions
+from linkgraph.settings import DAMPING, INITIAL_RANK, ROUNDS, enable_checkpoints, reliable_checkpoint, shuffle_partitions
 
 
 @dataclass
@@ -64,14 +64,16 @@ def prepare_rank_graph(kept_edges: DataFrame, pages: DataFrame, partitions: int
         .select("src", "dst", F.col("n").cast("double").alias("n"), F.col("deg").cast("double").alias("deg"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    edges.count()
+    # Degrees come from the materialised edges: one partial row per source and partition.
+    out_deg = edges.groupBy(F.col("src").alias("page")).agg(F.max("deg").alias("deg"))
     vertices = (
         pages.select("page")
         .repartition(p, "page")
-        .join(deg.withColumnRenamed("src", "page"), on="page", how="left")
-        .select("page", F.coalesce("deg", F.lit(0)).cast("long").alias("out_degree"))
+        .join(out_deg, on="page", how="left")
+        .select("page", F.coalesce("deg", F.lit(0.0)).cast("long").alias("out_degree"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    edges.count()
     vertices.count()
     return RankGraph(vertices=vertices, edges=edges)
 
@@ -133,7 +135,7 @@ def iterate_ranks(
     for k in range(1, rounds + 1):
         current = rank_round(graph, current, damping)
         if k in marks or (checkpoint_every and k % checkpoint_every == 0):
-            current = current.checkpoint(eager=True)
+            current = reliable_checkpoint(current)
         yield k, current
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import score_key
-from linkgraph.settings import MIN_RANK, enable_checkpoints
+from linkgraph.settings import MIN_RANK, reliable_checkpoint
 
 _ROW_BITS = 33  # monotonically_increasing_id(): partition index above bit 33, row below
 
@@ -66,9 +66,8 @@ def number_rows(ordered: DataFrame, name: str = "position") -> DataFrame:
     broadcast back: a distributed zipWithIndex, with no single-task window.
     The ordered input is checkpointed first so both passes see the same rows.
     """
-    enable_checkpoints(ordered.sparkSession)
-    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = (F.col("_rid") / F.lit(1 << _ROW_BITS)).cast("long")
+    tagged = reliable_checkpoint(ordered.withColumn("_rid", F.monotonically_increasing_id()))
+    part = F.shiftright("_rid", _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import tokens
 from linkgraph.operators.rank import iterate_ranks, pagerank_step, state_rank_graph
 from linkgraph.operators.report import filter_min_rank, normalize_ranks
-from linkgraph.settings import DAMPING, enable_checkpoints, scratch_path
+from linkgraph.settings import DAMPING, reliable_checkpoint, scratch_path
 from linkgraph.sources.tables import rank_lines
 from linkgraph.sources.text import parse_rank_state, rank_state_lines, write_rank_state, write_ranking
 
@@ -81,8 +81,7 @@ def resume_state(spark: SparkSession, tables: str, rounds: int = 5, output_path:
     per page with all its links, from which the remaining rounds run on a
     prepared, persisted graph.
     """
-    enable_checkpoints(spark)
-    first = pagerank_step(saved_state(spark, tables), damping).checkpoint(eager=True)
+    first = reliable_checkpoint(pagerank_step(saved_state(spark, tables), damping))
     final = first.select("page", "rank")
     if rounds > 1:
         graph = state_rank_graph(first.select("page", "links"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Damping factor: the single-precision float 0.85 widened to a double. The rank
 # floor 1 - DAMPING = 0.1499999761581421 is exact in double arithmetic.
@@ -51,3 +52,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used to co-partition persisted graph tables."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and return a DataFrame reading it back.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the count and again for the write.
+    """
+    enable_checkpoints(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
