@@ -214,3 +214,5 @@ def _sweep() -> str:
 
 
 DAMPING_SWEEP_SQL = _sweep()
+
+DECLARED_LINE_COUNTS_SQL = _with("SELECT page, count(*)::BIGINT AS lines FROM adj GROUP BY page")

@@ -11,14 +11,20 @@ from __future__ import annotations
 DAMPING_SQL = "0.8500000238418579::DOUBLE"
 
 # The adjacency dump: one row per line_id, tokens, declared pages, occurrences.
-DUMP_CTES = r"""
-lines AS (SELECT line_id, min(value) AS value FROM adj_lines GROUP BY line_id),
-toks AS (SELECT line_id, regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM lines),
-adj AS (SELECT line_id, t[1] AS page, t[2:] AS links FROM toks WHERE len(t) > 0),
-pages AS (SELECT DISTINCT page FROM adj),
-edges AS (SELECT line_id, page AS src, unnest(links) AS dst, unnest(range(len(links))) AS pos FROM adj),
-kept AS (SELECT e.* FROM edges e SEMI JOIN pages p ON e.dst = p.page),
-num AS (SELECT count(*)::BIGINT AS num_nodes FROM adj)"""
+def dump_ctes(prefix: str = "") -> str:
+    """CTEs lines, toks, adj, pages, edges, kept and num, each name starting with ``prefix``."""
+    p = prefix
+    return rf"""
+{p}lines AS (SELECT line_id, min(value) AS value FROM adj_lines GROUP BY line_id),
+{p}toks AS (SELECT line_id, regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM {p}lines),
+{p}adj AS (SELECT line_id, t[1] AS page, t[2:] AS links FROM {p}toks WHERE len(t) > 0),
+{p}pages AS (SELECT DISTINCT page FROM {p}adj),
+{p}edges AS (SELECT line_id, page AS src, unnest(links) AS dst, unnest(range(len(links))) AS pos FROM {p}adj),
+{p}kept AS (SELECT e.* FROM {p}edges e SEMI JOIN {p}pages p ON e.dst = p.page),
+{p}num AS (SELECT count(*)::BIGINT AS num_nodes FROM {p}adj)"""
+
+
+DUMP_CTES = dump_ctes()
 
 # The structured crawl: declared titles, one occurrence per link_id, kept occurrences.
 CRAWL_CTES = r"""
