@@ -32,7 +32,7 @@ from linkgraph.plans.common import LinkGraph, dump_graph
 from linkgraph.plans.runs import run_graph, resume_from_state, state_with_links
 from linkgraph.settings import DAMPING, ROUNDS, enable_checkpoints, scratch_path
 from linkgraph.sources.tables import adj_lines
-from linkgraph.sources.text import write_backlinks, write_page_count, write_rank_state, write_ranking
+from linkgraph.sources.text import write_backlinks, write_numbered_ranking, write_page_count, write_rank_state
 
 
 def graph_of(spark: SparkSession, tables: str) -> LinkGraph:
@@ -462,6 +462,6 @@ def resume_after_stop(spark: SparkSession, tables: str, output_path: str | None
 
 def ranking_parts(spark: SparkSession, tables: str, output_path: str | None = None) -> DataFrame:
     """The full round-8 ranking written as ordered part files: ``global_line, value``."""
-    written = write_ranking(scores(spark, tables), output_path or scratch_path(spark, "ranking-parts"),
-                            single_file=False)
+    written = write_numbered_ranking(scores(spark, tables), output_path or scratch_path(spark, "ranking-parts"),
+                                     single_file=False)
     return written.select(F.col("line_no").alias("global_line"), "value")

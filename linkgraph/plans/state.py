@@ -15,7 +15,7 @@ from linkgraph.operators.rank import iterate_ranks, pagerank_step, state_rank_gr
 from linkgraph.operators.report import filter_min_rank, normalize_ranks
 from linkgraph.settings import DAMPING, reliable_checkpoint, scratch_path
 from linkgraph.sources.tables import rank_lines
-from linkgraph.sources.text import parse_rank_state, rank_state_lines, write_rank_state, write_ranking
+from linkgraph.sources.text import parse_rank_state, write_numbered_ranking, write_rank_state, write_ranking
 
 
 def saved_state(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,4 +115,4 @@ def write_state(spark: SparkSession, tables: str, output_path: str | None = None
 
 def write_state_report(spark: SparkSession, tables: str, output_path: str | None = None) -> DataFrame:
     """The report as one ordered text file; returns ``line_no, value`` as written."""
-    return write_ranking(state_report(spark, tables), output_path or scratch_path(spark, "report-file"))
+    return write_numbered_ranking(state_report(spark, tables), output_path or scratch_path(spark, "report-file"))

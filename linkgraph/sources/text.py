@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.text import java_double_text, tokens
 from linkgraph.operators.graph import parse_adjacency
-from linkgraph.operators.report import number_rows, sort_ranking
+from linkgraph.operators.report import number_rows, ranking_order, sort_ranking
+from linkgraph.settings import shuffle_partitions
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -84,15 +85,39 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     return ranking.select(F.concat_ws("\t", F.col("page"), java_double_text(F.col("score"))).alias("value"))
 
 
-def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> DataFrame:
-    """Write a ranking as ordered ``page<TAB>score`` text and return what was written.
+def _ordered(ranking: DataFrame, single_file: bool, parts: int | None) -> DataFrame:
+    """The ranking in total order; for part files, range-partitioned into ``parts`` sorted partitions."""
+    ranking = ranking.select("page", "score")
+    if single_file:
+        return sort_ranking(ranking)
+    n = parts or shuffle_partitions(ranking.sparkSession)
+    return ranking.repartitionByRange(n, *ranking_order()).sortWithinPartitions(*ranking_order())
+
+
+def write_ranking(ranking: DataFrame, path: str, single_file: bool = True, parts: int | None = None) -> None:
+    """Write a ranking as ordered ``page<TAB>score`` text.
+
+    The ranking is range-partitioned and sorted. With ``single_file`` the
+    sorted partitions are concatenated in order by one writer task; otherwise
+    the ranking is range-partitioned into ``parts`` (default: the shuffle
+    width) sorted partitions, each written as one part file; the files, taken
+    in name order, hold the total order.
+    """
+    lines = ranking_lines(_ordered(ranking, single_file, parts))
+    if single_file:
+        lines = lines.coalesce(1)
+    lines.write.mode("errorifexists").text(path)
+
+
+def write_numbered_ranking(
+    ranking: DataFrame, path: str, single_file: bool = True, parts: int | None = None
+) -> DataFrame:
+    """Like ``write_ranking``, and return what was written as ``line_no, value``.
 
-    The result is ``line_no, value`` (``global_line`` is the same number). With
-    ``single_file`` the ordered partitions are concatenated in order into one
-    file; otherwise each range partition becomes one part file and the files,
-    taken in name order, hold the total order.
+    Line numbers come from a distributed row numbering of the sorted ranking,
+    which is materialised once so the returned rows are exactly the written ones.
     """
-    numbered = number_rows(sort_ranking(ranking.select("page", "score")), "line_no")
+    numbered = number_rows(_ordered(ranking, single_file, parts), "line_no")
     lines = numbered.select(
         "line_no", F.concat_ws("\t", F.col("page"), java_double_text(F.col("score"))).alias("value")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import _java_text
 from linkgraph.operators.report import full_ranking, rank_report
 from linkgraph.plans.runs import run_rank_job
-from linkgraph.sources.text import read_rank_state, write_rank_state, write_ranking
+from linkgraph.sources.text import read_rank_state, write_numbered_ranking, write_rank_state, write_ranking
 
 
 def text_of(folder):
@@ -34,10 +34,16 @@ def test_report_cut_off_scores_and_ties(spark, out_dir):
         [("top", 20.0), ("tie_b", 7.5), ("tie_a", 7.5), ("edge", 5.0), ("under", 4.999999)], "page string, rank double"
     )
     count = spark.createDataFrame([(10000,)], "num_nodes long")
-    written = write_ranking(rank_report(state, count), out_dir)
-    assert text_of(out_dir) == "top\t0.002\ntie_a\t7.5E-4\ntie_b\t7.5E-4\nedge\t5.0E-4\n"
-    assert [r.line_no for r in written.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    expected = "top\t0.002\ntie_a\t7.5E-4\ntie_b\t7.5E-4\nedge\t5.0E-4\n"
+    write_ranking(rank_report(state, count), out_dir)
+    assert text_of(out_dir) == expected
     assert len(glob.glob(os.path.join(out_dir, "part-*"))) == 1
+    numbered_dir = out_dir + "-numbered"
+    written = write_numbered_ranking(rank_report(state, count), numbered_dir)
+    assert text_of(numbered_dir) == expected
+    assert [(r.line_no, r.value) for r in written.orderBy("line_no").collect()] == list(
+        enumerate(expected.splitlines(), start=1)
+    )
 
 
 def test_ranking_parts_concatenate_to_total_order(spark, out_dir):
