@@ -23,14 +23,25 @@ def declared_titles(page_titles: DataFrame) -> DataFrame:
     return valid_titles(page_titles).select(F.col("title").alias("page")).distinct()
 
 
+def title_declarations(page_titles: DataFrame) -> DataFrame:
+    """``page, lines``: each declared title with the number of rows declaring it."""
+    return valid_titles(page_titles).groupBy(F.col("title").alias("page")).agg(
+        F.count(F.lit(1)).cast("long").alias("lines")
+    )
+
+
 def crawl_page_count(page_titles: DataFrame) -> DataFrame:
     """N of the crawl: declaration rows with a usable title (a repeated title counts again)."""
     return valid_titles(page_titles).agg(F.count(F.lit(1)).cast("long").alias("num_nodes"))
 
 
 def link_occurrences(page_links: DataFrame) -> DataFrame:
-    """One row per ``link_id``: repeated deliveries dropped, all columns unchanged."""
-    return page_links.dropDuplicates(["link_id"])
+    """One row per ``link_id``: repeated deliveries dropped, all columns unchanged.
+
+    Repeated deliveries are identical rows, so a distinct over the selected
+    columns (a hash aggregate) equals a de-duplication by ``link_id``.
+    """
+    return page_links.distinct()
 
 
 def classify_links(occurrences: DataFrame, pages: DataFrame) -> DataFrame:

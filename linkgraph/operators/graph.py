@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import empty_strings, tokens
 
 
-def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """Keep one row per line id; repeated deliveries of a line are identical copies."""
-    return lines.dropDuplicates([key])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Keep one row per delivered line.
+
+    Repeated deliveries of a line are identical rows, so a distinct over the
+    selected columns equals a de-duplication by line id, and it runs as a hash
+    aggregate (strings are grouping keys) instead of a sort-based one.
+    """
+    return lines.distinct()
 
 
 def parse_adjacency(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -59,6 +64,15 @@ def declared_pages(adjacency: DataFrame) -> DataFrame:
     return adjacency.select("page").distinct()
 
 
+def declarations(adjacency: DataFrame) -> DataFrame:
+    """``page, lines``: each declared title with the number of lines it starts.
+
+    The sum of ``lines`` is N, so a job that keeps this table never needs a
+    separate pass over the input to count lines.
+    """
+    return adjacency.groupBy("page").agg(F.count(F.lit(1)).cast("long").alias("lines"))
+
+
 def drop_red_links(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep link occurrences whose target is declared (a semi-join; no page is removed).
 

@@ -52,7 +52,9 @@ def prepare_rank_graph(kept_edges: DataFrame, pages: DataFrame, partitions: int
     """Build the loop-invariant tables from kept occurrences and the declared pages.
 
     ``kept_edges`` holds one ``src, dst`` row per occurrence whose endpoints are
-    both pages; ``pages`` holds each page once. Both tables are materialised.
+    both pages; ``pages`` holds each page once, optionally with ``lines`` (its
+    declaring lines), which the vertices keep so N can be summed from them.
+    Both tables are materialised.
     """
     spark = kept_edges.sparkSession
     p = partitions or shuffle_partitions(spark)
@@ -67,17 +69,23 @@ def prepare_rank_graph(kept_edges: DataFrame, pages: DataFrame, partitions: int
     edges.count()
     # Degrees come from the materialised edges: one partial row per source and partition.
     out_deg = edges.groupBy(F.col("src").alias("page")).agg(F.max("deg").alias("deg"))
+    extra = ["lines"] if "lines" in pages.columns else []
     vertices = (
-        pages.select("page")
+        pages.select("page", *extra)
         .repartition(p, "page")
         .join(out_deg, on="page", how="left")
-        .select("page", F.coalesce("deg", F.lit(0.0)).cast("long").alias("out_degree"))
+        .select("page", F.coalesce("deg", F.lit(0.0)).cast("long").alias("out_degree"), *extra)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vertices.count()
     return RankGraph(vertices=vertices, edges=edges)
 
 
+def vertex_count(graph: RankGraph) -> DataFrame:
+    """N summed from the vertices' ``lines`` (one row, ``num_nodes``), read from the cached vertices."""
+    return graph.vertices.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("num_nodes"))
+
+
 def init_ranks(pages: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
     """``page, rank`` with the same starting rank for every page."""
     return pages.select("page", F.lit(float(initial)).alias("rank"))

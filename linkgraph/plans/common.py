@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.operators.crawl import crawl_page_count, declared_titles, kept_links, link_occurrences
+from linkgraph.operators.crawl import crawl_page_count, kept_links, link_occurrences, title_declarations
 from linkgraph.operators.graph import (
-    declared_pages,
+    declarations,
     distinct_lines,
     drop_red_links,
     explode_links,
@@ -27,9 +27,12 @@ class LinkGraph:
     kept: DataFrame  # src, dst: occurrences whose endpoints are both pages
     count: DataFrame  # num_nodes
     adjacency: DataFrame | None = None  # line_id, page, links (dump only)
+    declared: DataFrame | None = None  # page, lines: declaring lines per page
 
     def rank_graph(self) -> RankGraph:
-        return prepare_rank_graph(self.kept.select("src", "dst"), self.pages)
+        """The prepared graph; its vertices carry ``lines`` when the declarations are known."""
+        pages = self.declared if self.declared is not None else self.pages
+        return prepare_rank_graph(self.kept.select("src", "dst"), pages)
 
 
 def dump_graph(lines: DataFrame) -> LinkGraph:
@@ -38,21 +41,23 @@ def dump_graph(lines: DataFrame) -> LinkGraph:
     N counts the non-blank lines (a page declared on two lines counts twice).
     """
     if "line_id" in lines.columns:
-        lines = distinct_lines(lines)
+        lines = distinct_lines(lines.select("line_id", "value"))
     adjacency = parse_adjacency(lines)
-    pages = declared_pages(adjacency)
+    declared = declarations(adjacency)
+    pages = declared.select("page")
     edges = explode_links(adjacency)
     kept = drop_red_links(edges, pages)
     count = adjacency.agg(F.count(F.lit(1)).cast("long").alias("num_nodes"))
-    return LinkGraph(pages=pages, edges=edges, kept=kept, count=count, adjacency=adjacency)
+    return LinkGraph(pages=pages, edges=edges, kept=kept, count=count, adjacency=adjacency, declared=declared)
 
 
 def crawl_graph(page_titles: DataFrame, page_links: DataFrame) -> LinkGraph:
     """The structured crawl as a graph: declared titles and one occurrence per link_id."""
-    pages = declared_titles(page_titles)
+    declared = title_declarations(page_titles)
+    pages = declared.select("page")
     occurrences = link_occurrences(page_links)
     kept = kept_links(occurrences, pages)
-    return LinkGraph(pages=pages, edges=occurrences, kept=kept, count=crawl_page_count(page_titles))
+    return LinkGraph(pages=pages, edges=occurrences, kept=kept, count=crawl_page_count(page_titles), declared=declared)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
