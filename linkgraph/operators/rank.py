@@ -205,3 +205,19 @@ def state_rank_graph(merged: DataFrame, partitions: int | None = None) -> RankGr
     """A prepared graph from a merged state ``page, links`` (one row per page)."""
     edges = merged.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
     return prepare_rank_graph(edges, merged.select("page"), partitions)
+
+
+def pagerank_state(state: DataFrame, iterations: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+    """``iterations`` rounds from a saved, possibly uncleaned state ``page, rank, links``.
+
+    The first round sends from every saved row separately (``pagerank_step``)
+    and yields one row per page with all of its links; the remaining rounds run
+    on a prepared, persisted graph. Returns ``page, rank, links``.
+    """
+    first = reliable_checkpoint(pagerank_step(state, damping))
+    final = first.select("page", "rank")
+    if iterations > 1:
+        graph = state_rank_graph(first.select("page", "links"))
+        for _, final in iterate_ranks(graph, first.select("page", "rank"), rounds=iterations - 1, damping=damping):
+            pass
+    return final.join(first.select("page", "links"), on="page")

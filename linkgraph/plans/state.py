@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import tokens
-from linkgraph.operators.rank import iterate_ranks, pagerank_step, state_rank_graph
+from linkgraph.operators.rank import pagerank_state, pagerank_step
 from linkgraph.operators.report import filter_min_rank, normalize_ranks
-from linkgraph.settings import DAMPING, reliable_checkpoint, scratch_path
+from linkgraph.settings import DAMPING, scratch_path
 from linkgraph.sources.tables import rank_lines
 from linkgraph.sources.text import parse_rank_state, write_numbered_ranking, write_rank_state, write_ranking
 
@@ -75,19 +75,8 @@ def step_state(spark: SparkSession, tables: str, damping: float = DAMPING) -> Da
 
 def resume_state(spark: SparkSession, tables: str, rounds: int = 5, output_path: str | None = None,
                  damping: float = DAMPING) -> DataFrame:
-    """Apply ``rounds`` rounds to the saved state and write the result: ``page, rank, links``.
-
-    The first round sends from every saved line separately; it yields one row
-    per page with all its links, from which the remaining rounds run on a
-    prepared, persisted graph.
-    """
-    first = reliable_checkpoint(pagerank_step(saved_state(spark, tables), damping))
-    final = first.select("page", "rank")
-    if rounds > 1:
-        graph = state_rank_graph(first.select("page", "links"))
-        for _, final in iterate_ranks(graph, first.select("page", "rank"), rounds=rounds - 1, damping=damping):
-            pass
-    result = final.join(first.select("page", "links"), on="page")
+    """Apply ``rounds`` rounds to the saved state and write the result: ``page, rank, links``."""
+    result = pagerank_state(saved_state(spark, tables), rounds, damping)
     write_rank_state(result, output_path or scratch_path(spark, "resumed-state"))
     return result
 

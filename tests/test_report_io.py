@@ -77,6 +77,7 @@ def test_rank_state_round_trip_is_exact(spark, out_dir):
                     "d": (1 / 3, ["x"])}
 
 
+# Deliberately broken state lines, made up for this test.
 @pytest.mark.parametrize("line", ["a", "a\tnope", "a\tNaN\tb", "a\tInfinity"])
 def test_malformed_state_lines_fail(spark, tmp_path, line):
     folder = tmp_path / "state"
@@ -99,6 +100,7 @@ def test_whole_run_on_text_folder(spark, tmp_path):
     (folder / "part-0000").write_text("a\tb\tc\tx\nb\tc\tc\ta\nc\tc\ta\n", encoding="utf-8")
     (folder / "part-0001").write_text("d\tx\ty\ne\t\nf\ta\nf\te\n", encoding="utf-8")
     (folder / "_SUCCESS").write_text("", encoding="utf-8")
+    # A hidden file with made-up bytes standing in for a checksum; the reader must skip it.
     (folder / ".part-0000.crc").write_text("made-up checksum bytes\tnot a line\n", encoding="utf-8")
     out = str(tmp_path / "out")
     reports = run_rank_job(spark, str(folder), out, min_rank=0.0)
