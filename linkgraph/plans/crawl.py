@@ -12,7 +12,7 @@ from linkgraph.operators.graph import backlinks, build_adjacency, in_degree, kep
 from linkgraph.operators.rank import iterate_ranks
 from linkgraph.operators.report import full_ranking, normalize_ranks, top_pages
 from linkgraph.plans.common import LinkGraph, crawl_graph
-from linkgraph.plans.dump import _union_rounds, final_scores, top_in_degree
+from linkgraph.plans.dump import _union_rounds, converge, final_scores, top_in_degree
 from linkgraph.plans.runs import run_graph
 from linkgraph.settings import ROUNDS, scratch_path
 from linkgraph.sources.tables import page_links, page_titles
@@ -261,3 +261,8 @@ def full_ranking_of(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_pages_of(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
     return top_pages(scores(spark, tables), k)
+
+
+def rank_until_converged(spark: SparkSession, tables: str, tolerance: float = 1e-6, max_rounds: int = 200) -> DataFrame:
+    """Crawl ranks after rounds run until the largest change is below ``tolerance``: ``page, rank, score, rounds``."""
+    return converge(graph_of(spark, tables), tolerance, max_rounds)

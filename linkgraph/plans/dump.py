@@ -26,11 +26,11 @@ from linkgraph.operators.graph import (
     mark_red_links,
     page_line_stats,
 )
-from linkgraph.operators.rank import RankGraph, iterate_ranks
+from linkgraph.operators.rank import iterate_ranks
 from linkgraph.operators.report import full_ranking, normalize_ranks, top_pages, top_per_group
 from linkgraph.plans.common import LinkGraph, dump_graph
 from linkgraph.plans.runs import run_graph, resume_from_state, state_with_links
-from linkgraph.settings import DAMPING, ROUNDS, enable_checkpoints, scratch_path
+from linkgraph.settings import DAMPING, ROUNDS, scratch_path
 from linkgraph.sources.tables import adj_lines
 from linkgraph.sources.text import write_backlinks, write_numbered_ranking, write_page_count, write_rank_state
 
@@ -409,12 +409,18 @@ def rank_deltas(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_until_converged(spark: SparkSession, tables: str, tolerance: float = 1e-6, max_rounds: int = 200,
                          damping: float = DAMPING) -> DataFrame:
-    """Rounds until the largest rank change falls below ``tolerance``: ``page, rank, score, rounds``.
+    """Rounds until the largest rank change falls below ``tolerance``: ``page, rank, score, rounds``."""
+    return converge(graph_of(spark, tables), tolerance, max_rounds, damping)
 
-    The per-round test is one distributed max over a join of two checkpointed,
-    co-partitioned rank tables; only the scalar maximum reaches the driver.
+
+def converge(g: LinkGraph, tolerance: float = 1e-6, max_rounds: int = 200, damping: float = DAMPING) -> DataFrame:
+    """Run rounds on a graph until the largest rank change is below ``tolerance``.
+
+    Every round is written with a reliable checkpoint, so the plans stay short;
+    the per-round test is one distributed max over the join of two checkpointed
+    rank tables, and only that scalar reaches the driver. Returns
+    ``page, rank, score, rounds`` with ``rounds`` the number of rounds run.
     """
-    g = graph_of(spark, tables)
     rounds_done, final, prev = 0, None, None
     for k, ranks in iterate_ranks(g.rank_graph(), rounds=max_rounds, damping=damping, checkpoint_every=1):
         final, rounds_done = ranks, k
