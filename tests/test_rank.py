@@ -85,3 +85,20 @@ def test_step_sends_from_each_saved_line(spark):
     )
     got = {r.page: r.rank for r in pagerank_step(state, damping=0.5).collect()}
     assert got == {"a": 0.5, "b": 0.5 * 2.5 + 0.5, "c": 0.5 * 0.5 + 0.5}
+
+
+def test_convergence_stops_at_the_first_quiet_round(spark):
+    from linkgraph.plans.dump import converge
+
+    lines = SMALL_LINES + ["g a b", "h g"]
+    got = {r.page: (r.rank, r.rounds) for r in converge(dump_graph(lines_df(spark, lines)), tolerance=1e-6).collect()}
+    k, prev = 0, None
+    while True:
+        k += 1
+        cur, _ = brute_force_ranks(lines, k)
+        if prev is not None and max(abs(cur[p] - prev[p]) for p in cur) < 1e-6:
+            break
+        prev = cur
+    assert {r for _, r in got.values()} == {k}
+    for page, value in cur.items():
+        assert got[page][0] == pytest.approx(value, rel=1e-12)

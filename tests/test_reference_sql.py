@@ -72,9 +72,16 @@ def _key(row):
                  for v in row)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def duck(data_dir, request):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
