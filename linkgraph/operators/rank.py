@@ -33,7 +33,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import empty_strings
-from linkgraph.settings import DAMPING, INITIAL_RANK, ROUNDS, enable_checkpoints, reliable_checkpoint, shuffle_partitions
+from linkgraph.settings import (
+    DAMPING,
+    INITIAL_RANK,
+    ROUNDS,
+    enable_checkpoints,
+    reliable_checkpoint,
+    shuffle_partitions,
+)
 
 
 @dataclass

@@ -31,5 +31,8 @@ def compare_extractions(spark: SparkSession, tables: str) -> DataFrame:
     zero = F.lit(0).cast("long")
     return both.join(per_page, on="page", how="left").select(
         "page",
-        *[F.coalesce(n, zero).alias(n) for n in ("dump_links", "crawl_links", "common_targets", "only_dump", "only_crawl")],
+        *[
+            F.coalesce(n, zero).alias(n)
+            for n in ("dump_links", "crawl_links", "common_targets", "only_dump", "only_crawl")
+        ],
     )

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from linkgraph.operators.audit import approx_quantiles, fixable_targets, histogram, target_tally
 from linkgraph.operators.crawl import LINK_COLUMNS, classify_links, link_occurrences, red_links
 from linkgraph.operators.graph import backlinks, build_adjacency, in_degree, kept_out_degree
 from linkgraph.operators.rank import iterate_ranks
-from linkgraph.operators.report import full_ranking, normalize_ranks, top_pages
+from linkgraph.operators.report import full_ranking, top_pages
 from linkgraph.plans.common import LinkGraph, crawl_graph
 from linkgraph.plans.dump import _union_rounds, converge, final_scores, top_in_degree
 from linkgraph.plans.runs import run_graph

@@ -354,7 +354,8 @@ def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
     kept = {k: r for k, r in iterate_ranks(g.rank_graph(), rounds=ROUNDS, checkpoint_at=(1,)) if k in (1, ROUNDS)}
     r1 = kept[1].select("page", F.col("rank").alias("rank_1"))
     r8 = kept[ROUNDS].select("page", F.col("rank").alias("rank_8"))
-    return r1.join(r8, on="page").select("page", "rank_1", "rank_8", (F.col("rank_8") - F.col("rank_1")).alias("change"))
+    change = (F.col("rank_8") - F.col("rank_1")).alias("change")
+    return r1.join(r8, on="page").select("page", "rank_1", "rank_8", change)
 
 
 def rank_mass(spark: SparkSession, tables: str) -> DataFrame:

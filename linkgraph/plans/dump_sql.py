@@ -37,7 +37,8 @@ _DEGREES = (
 DEGREE_TABLE_SQL = _with(_DEGREES)
 
 DUPLICATE_DECLARATIONS_SQL = _with(
-    "SELECT page, count(*)::BIGINT AS lines, sum(len(links))::BIGINT AS raw_links, list_sort(list(line_id)) AS line_ids "
+    "SELECT page, count(*)::BIGINT AS lines, sum(len(links))::BIGINT AS raw_links, "
+    "list_sort(list(line_id)) AS line_ids "
     "FROM adj GROUP BY page HAVING count(*) >= 2"
 )
 

@@ -12,7 +12,8 @@ SAVED_STATE_SQL = f"WITH {STATE_CTES}\nSELECT page, rank, links FROM st"
 
 _ROUND_FROM_LINES = f"""
 v0 AS (SELECT page FROM st UNION SELECT unnest(links) FROM st),
-inc0 AS (SELECT dst, sum(share) AS inc FROM (SELECT unnest(links) AS dst, rank / len(links) AS share FROM st) GROUP BY dst),
+inc0 AS (SELECT dst, sum(share) AS inc
+         FROM (SELECT unnest(links) AS dst, rank / len(links) AS share FROM st) GROUP BY dst),
 s1 AS (SELECT v.page, {DAMPING_SQL} * coalesce(i.inc, 0.0) + (1.0::DOUBLE - {DAMPING_SQL}) AS rank
        FROM v0 v LEFT JOIN inc0 i ON i.dst = v.page)"""
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 from conftest import lines_df
 from graphs import SMALL_LINES
 
-from linkgraph.operators.graph import backlinks, clean_graph, declared_pages, drop_red_links, explode_links, parse_adjacency
+from linkgraph.operators.graph import (
+    backlinks,
+    clean_graph,
+    declared_pages,
+    drop_red_links,
+    explode_links,
+    parse_adjacency,
+)
 from linkgraph.plans.common import dump_graph
 
 

@@ -58,11 +58,14 @@ def test_ranking_parts_concatenate_to_total_order(spark, out_dir):
 
 
 def test_full_ranking_positions_are_1_to_n(spark):
-    scores = spark.range(0, 300).select(F.col("id").cast("string").alias("page"), (F.col("id") % 11).cast("double").alias("score"))
+    scores = spark.range(0, 300).select(
+        F.col("id").cast("string").alias("page"), (F.col("id") % 11).cast("double").alias("score")
+    )
     rows = full_ranking(scores.repartition(5)).collect()
     assert sorted(r.position for r in rows) == list(range(1, 301))
     ordered = [r.page for r in sorted(rows, key=lambda r: r.position)]
-    assert ordered == [p for _, p in sorted(((int(p) % 11, p) for p in map(str, range(300))), key=lambda t: (-t[0], t[1]))]
+    expected = sorted(((int(p) % 11, p) for p in map(str, range(300))), key=lambda t: (-t[0], t[1]))
+    assert ordered == [p for _, p in expected]
 
 
 def test_rank_state_round_trip_is_exact(spark, out_dir):
