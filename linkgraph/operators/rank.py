@@ -54,6 +54,14 @@ class RankGraph:
         self.edges.unpersist()
         self.vertices.unpersist()
 
+    def __enter__(self) -> RankGraph:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        # Results handed out of a ``with`` block must not depend on the cache:
+        # rank states from iterate_ranks are checkpointed at their last round.
+        self.unpersist()
+
 
 def prepare_rank_graph(kept_edges: DataFrame, pages: DataFrame, partitions: int | None = None) -> RankGraph:
     """Build the loop-invariant tables from kept occurrences and the declared pages.
@@ -224,7 +232,7 @@ def pagerank_state(state: DataFrame, iterations: int = ROUNDS, damping: float =
     first = reliable_checkpoint(pagerank_step(state, damping))
     final = first.select("page", "rank")
     if iterations > 1:
-        graph = state_rank_graph(first.select("page", "links"))
-        for _, final in iterate_ranks(graph, first.select("page", "rank"), rounds=iterations - 1, damping=damping):
-            pass
+        with state_rank_graph(first.select("page", "links")) as graph:
+            for _, final in iterate_ranks(graph, first.select("page", "rank"), rounds=iterations - 1, damping=damping):
+                pass
     return final.join(first.select("page", "links"), on="page")

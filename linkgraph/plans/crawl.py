@@ -244,9 +244,10 @@ def rank_stages(spark: SparkSession, tables: str, output_path: str | None = None
     g = graph_of(spark, tables)
     out = output_path or scratch_path(spark, "crawl-stages")
     ranks = {}
-    for k, r in iterate_ranks(g.rank_graph(), rounds=ROUNDS, checkpoint_every=1):
-        r.write.mode("errorifexists").parquet(f"{out}/round={k}")
-        ranks[k] = spark.read.parquet(f"{out}/round={k}")
+    with g.rank_graph() as rg:
+        for k, r in iterate_ranks(rg, rounds=ROUNDS, checkpoint_every=1):
+            r.write.mode("errorifexists").parquet(f"{out}/round={k}")
+            ranks[k] = spark.read.parquet(f"{out}/round={k}")
     return _union_rounds(ranks)
 
 

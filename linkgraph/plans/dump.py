@@ -30,7 +30,7 @@ from linkgraph.operators.rank import iterate_ranks
 from linkgraph.operators.report import full_ranking, normalize_ranks, top_pages, top_per_group
 from linkgraph.plans.common import LinkGraph, dump_graph
 from linkgraph.plans.runs import run_graph, resume_from_state, state_with_links
-from linkgraph.settings import DAMPING, ROUNDS, scratch_path
+from linkgraph.settings import DAMPING, ROUNDS, reliable_checkpoint, scratch_path
 from linkgraph.sources.tables import adj_lines
 from linkgraph.sources.text import write_backlinks, write_numbered_ranking, write_page_count, write_rank_state
 
@@ -295,10 +295,10 @@ def _union_rounds(ranks: dict[int, DataFrame]) -> DataFrame:
 
 def final_ranks(g: LinkGraph, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
     """``page, rank`` after ``rounds`` rounds."""
-    rg = g.rank_graph()
     result = None
-    for _, result in iterate_ranks(rg, rounds=rounds, damping=damping):
-        pass
+    with g.rank_graph() as rg:
+        for _, result in iterate_ranks(rg, rounds=rounds, damping=damping):
+            pass
     return result
 
 
@@ -351,7 +351,8 @@ def all_rounds_report(spark: SparkSession, tables: str, output_path: str | None
 def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
     """``page, rank_1, rank_8, change`` for every declared page."""
     g = graph_of(spark, tables)
-    kept = {k: r for k, r in iterate_ranks(g.rank_graph(), rounds=ROUNDS, checkpoint_at=(1,)) if k in (1, ROUNDS)}
+    with g.rank_graph() as rg:
+        kept = {k: r for k, r in iterate_ranks(rg, rounds=ROUNDS, checkpoint_at=(1,)) if k in (1, ROUNDS)}
     r1 = kept[1].select("page", F.col("rank").alias("rank_1"))
     r8 = kept[ROUNDS].select("page", F.col("rank").alias("rank_8"))
     change = (F.col("rank_8") - F.col("rank_1")).alias("change")
@@ -361,23 +362,24 @@ def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
 def rank_mass(spark: SparkSession, tables: str) -> DataFrame:
     """Per round 0..8: ``iteration, pages, total_rank, dangling_rank``."""
     g = graph_of(spark, tables)
-    rg = g.rank_graph()
-    dangling = rg.vertices.select("page", (F.col("out_degree") == 0).alias("_dangling"))
-    parts = []
-    for k, ranks in iterate_ranks(rg, rounds=ROUNDS, checkpoint_every=1):
-        parts.append(
-            ranks.join(dangling, on="page").agg(
-                F.lit(k).cast("int").alias("iteration"),
-                F.count(F.lit(1)).cast("long").alias("pages"),
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
-                F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)), F.lit(0.0))
-                .alias("dangling_rank"),
+    with g.rank_graph() as rg:
+        dangling = rg.vertices.select("page", (F.col("out_degree") == 0).alias("_dangling"))
+        parts = []
+        for k, ranks in iterate_ranks(rg, rounds=ROUNDS, checkpoint_every=1):
+            parts.append(
+                ranks.join(dangling, on="page").agg(
+                    F.lit(k).cast("int").alias("iteration"),
+                    F.count(F.lit(1)).cast("long").alias("pages"),
+                    F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
+                    F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)), F.lit(0.0))
+                    .alias("dangling_rank"),
+                )
             )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        # Nine rows, written before the cached graph they were computed from is released.
+        return reliable_checkpoint(out)
 
 
 def round_change(prev: DataFrame, cur: DataFrame) -> DataFrame:
@@ -391,7 +393,9 @@ def rank_deltas(spark: SparkSession, tables: str) -> DataFrame:
     """Per round 1..8: ``iteration, l1_change, max_change, changed_pages``."""
     g = graph_of(spark, tables)
     parts, prev = [], None
-    for k, ranks in iterate_ranks(g.rank_graph(), rounds=ROUNDS, checkpoint_every=1):
+    with g.rank_graph() as rg:
+        rounds = list(iterate_ranks(rg, rounds=ROUNDS, checkpoint_every=1))
+    for k, ranks in rounds:
         if prev is not None:
             parts.append(
                 round_change(prev, ranks).agg(
@@ -423,13 +427,14 @@ def converge(g: LinkGraph, tolerance: float = 1e-6, max_rounds: int = 200, dampi
     ``page, rank, score, rounds`` with ``rounds`` the number of rounds run.
     """
     rounds_done, final, prev = 0, None, None
-    for k, ranks in iterate_ranks(g.rank_graph(), rounds=max_rounds, damping=damping, checkpoint_every=1):
-        final, rounds_done = ranks, k
-        if prev is not None:
-            biggest = round_change(prev, ranks).agg(F.max("diff")).first()[0]
-            if biggest is None or biggest < tolerance:
-                break
-        prev = ranks
+    with g.rank_graph() as rg:
+        for k, ranks in iterate_ranks(rg, rounds=max_rounds, damping=damping, checkpoint_every=1):
+            final, rounds_done = ranks, k
+            if prev is not None:
+                biggest = round_change(prev, ranks).agg(F.max("diff")).first()[0]
+                if biggest is None or biggest < tolerance:
+                    break
+            prev = ranks
     return normalize_ranks(final, g.count).join(final, on="page").select(
         "page", "rank", "score", F.lit(rounds_done).cast("int").alias("rounds")
     )
@@ -441,13 +446,13 @@ def damping_sweep(spark: SparkSession, tables: str, dampings=(0.5, 0.7, DAMPING,
     The prepared graph is built once and shared by every run.
     """
     g = graph_of(spark, tables)
-    rg = g.rank_graph()
     parts = []
-    for d in dampings:
-        final = None
-        for _, final in iterate_ranks(rg, rounds=ROUNDS, damping=d):
-            pass
-        parts.append(final.select(F.lit(float(d)).alias("damping"), "page", "rank"))
+    with g.rank_graph() as rg:
+        for d in dampings:
+            final = None
+            for _, final in iterate_ranks(rg, rounds=ROUNDS, damping=d):
+                pass
+            parts.append(final.select(F.lit(float(d)).alias("damping"), "page", "rank"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -461,8 +466,9 @@ def resume_after_stop(spark: SparkSession, tables: str, output_path: str | None
     g = graph_of(spark, tables)
     clean = build_adjacency(g.kept, g.pages)
     stopped = None
-    for _, stopped in iterate_ranks(g.rank_graph(), rounds=first):
-        pass
+    with g.rank_graph() as rg:
+        for _, stopped in iterate_ranks(rg, rounds=first):
+            pass
     write_rank_state(state_with_links(stopped, clean), f"{out}/stopped")
     return resume_from_state(spark, f"{out}/stopped", f"{out}/final", rounds=total - first)
 
