@@ -73,6 +73,9 @@ def prepare_rank_graph(kept_edges: DataFrame, pages: DataFrame, partitions: int
     """
     spark = kept_edges.sparkSession
     p = partitions or shuffle_partitions(spark)
+    # The page table feeds both the red-link filter inside ``kept_edges`` and the
+    # vertices; caching it while the graph is built saves a pass over the input.
+    pages.persist(StorageLevel.MEMORY_AND_DISK)
     by_src = kept_edges.select("src", "dst").repartition(p, "src")
     pairs = by_src.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     deg = pairs.groupBy("src").agg(F.sum("n").alias("deg"))
@@ -93,6 +96,7 @@ def prepare_rank_graph(kept_edges: DataFrame, pages: DataFrame, partitions: int
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vertices.count()
+    pages.unpersist()
     return RankGraph(vertices=vertices, edges=edges)
 
 
