@@ -125,3 +125,15 @@ def test_empty_input_gives_zero_count_and_empty_reports(spark, tmp_path):
     assert reports.count() == 0
     assert text_of(os.path.join(out, "num_nodes")) == "0\n"
     assert text_of(os.path.join(out, "iter1.out")) == ""
+
+
+def test_command_line_runs_the_whole_job(spark, tmp_path):
+    from linkgraph.__main__ import main
+
+    folder = tmp_path / "input"
+    folder.mkdir()
+    (folder / "part-0000").write_text("a\tb\nb\ta\n", encoding="utf-8")
+    out = str(tmp_path / "out")
+    assert main([str(folder), out]) == 0
+    assert text_of(os.path.join(out, "num_nodes")) == "2\n"
+    assert main([str(folder)]) == 2
