@@ -189,9 +189,8 @@ def out_degree_histogram(spark: SparkSession, tables: str) -> DataFrame:
 def line_format_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per input file, counts of the line-format irregularities the reader tolerates."""
     lines = adj_lines(spark, tables).select("file", "line_id", "value")
-    per_line = lines.groupBy("file", "line_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("value").alias("value")
-    )
+    # Copies of a line are identical rows, so grouping by every column counts them (hash aggregation).
+    per_line = lines.groupBy("file", "line_id", "value").agg(F.count(F.lit(1)).alias("copies"))
     v = F.col("value")
     blank = ~has_token(v)
 
@@ -218,16 +217,14 @@ def validate_lines(spark: SparkSession, tables: str, output_path: str | None = N
     ``<output>/accepted`` and the quarantine to ``<output>/quarantine``.
     """
     lines = adj_lines(spark, tables)
-    per_line = lines.groupBy("line_id").agg(
-        F.count(F.lit(1)).cast("long").alias("copies"),
-        F.first(F.struct(*[c for c in lines.columns if c != "line_id"])).alias("row"),
-    )
-    blank = ~has_token(F.col("row.value"))
+    # Copies of a line are identical rows, so grouping by every column counts them (hash aggregation).
+    per_line = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    blank = ~has_token(F.col("value"))
     quarantine = per_line.where(blank).select("line_id", F.lit("no_token").alias("reason"), "copies").unionByName(
         per_line.where(F.col("copies") > 1).select("line_id", F.lit("repeated_delivery").alias("reason"), "copies")
     )
     out = output_path or scratch_path(spark, "validated-lines")
-    per_line.where(~blank).select("line_id", "row.*").write.mode("errorifexists").parquet(f"{out}/accepted")
+    per_line.where(~blank).select(*lines.columns).write.mode("errorifexists").parquet(f"{out}/accepted")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return quarantine
 
@@ -235,7 +232,7 @@ def validate_lines(spark: SparkSession, tables: str, output_path: str | None = N
 def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row of size and shape figures for the raw dump and its cleaned graph."""
     raw = adj_lines(spark, tables).select("line_id", "value")
-    per_line = raw.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"))
+    per_line = raw.groupBy("line_id", "value").agg(F.count(F.lit(1)).alias("copies"))
     line_stats = per_line.agg(
         F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows"),
         F.sum(F.when(~has_token("value"), 1).otherwise(0)).cast("long").alias("blank_lines"),
