@@ -96,7 +96,7 @@ def top_pages(scores: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "page", "score")
 
 
-def top_per_group(scores: DataFrame, group: str, k: int = 10, salts: int = 64) -> DataFrame:
+def top_per_group(scores: DataFrame, group: str, k: int = 10, salts: int = 1024) -> DataFrame:
     """The first ``k`` pages of each group in ranking order, ``group, position, page, score``.
 
     One group may hold most pages, so candidates are first cut to ``k`` per

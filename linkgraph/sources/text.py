@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkgraph.functions.text import java_double_text, tokens
 from linkgraph.operators.graph import parse_adjacency
 from linkgraph.operators.report import number_rows, ranking_order, sort_ranking
-from linkgraph.settings import shuffle_partitions
+from linkgraph.settings import reliable_checkpoint, shuffle_partitions
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,14 +98,17 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = True, parts
     """Write a ranking as ordered ``page<TAB>score`` text.
 
     The ranking is range-partitioned and sorted. With ``single_file`` the
-    sorted partitions are concatenated in order by one writer task; otherwise
+    sorted, formatted partitions are checkpointed and then concatenated in
+    order by one writer task; otherwise
     the ranking is range-partitioned into ``parts`` (default: the shuffle
     width) sorted partitions, each written as one part file; the files, taken
     in name order, hold the total order.
     """
     lines = ranking_lines(_ordered(ranking, single_file, parts))
     if single_file:
-        lines = lines.coalesce(1)
+        # Sort and format in parallel and keep the result, so the one writer
+        # task only concatenates the ordered partitions.
+        lines = reliable_checkpoint(lines).coalesce(1)
     lines.write.mode("errorifexists").text(path)
 
 
