@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the crawl jobs, over views page_titles and page_links."""
+"""DuckDB SQL stating the results of the crawl jobs, over views page_titles and page_links."""
 
 from __future__ import annotations
 

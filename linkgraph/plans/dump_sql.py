@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the adjacency-dump jobs, over a view named adj_lines."""
+"""DuckDB SQL stating the results of the adjacency-dump jobs, over a view named adj_lines."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL statements (DuckDB dialect).
+"""Building blocks of the result SQL statements (DuckDB dialect).
 
 The statements restate what each job returns, independently of its Spark
 plan, so tests can compare the two over the same tables. Rank rounds are

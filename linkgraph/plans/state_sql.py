@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the saved-state jobs, over a view named rank_lines."""
+"""DuckDB SQL stating the results of the saved-state jobs, over a view named rank_lines."""
 
 from __future__ import annotations
 

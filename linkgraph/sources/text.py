@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file or of a folder of part files, one ``value`` row per line.
 
     Files whose names start with ``_`` or ``.`` (job markers, checksums) are
-    skipped, as Hadoop input formats do.
+    skipped, as Spark's file sources do.
     """
     return spark.read.text(path)
 

@@ -90,7 +90,7 @@ def duck(data_dir, request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_result_sql(spark, duck, name):
     con, folder = duck
     job, sql = CASES[name]
     got = sorted((tuple(r) for r in job(spark, folder).collect()), key=_key)
