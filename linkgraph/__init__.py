@@ -8,6 +8,17 @@ DataFrame-in, DataFrame-out function, so Catalyst plans, prunes and
 parallelises the whole run.
 """
 
+from linkgraph.plans.runs import rank_edge_tables, resume_from_state, run_crawl_job, run_graph, run_rank_job
 from linkgraph.settings import DAMPING, MIN_RANK, ROUNDS, SNAPSHOTS
 
-__all__ = ["DAMPING", "MIN_RANK", "ROUNDS", "SNAPSHOTS"]
+__all__ = [
+    "DAMPING",
+    "MIN_RANK",
+    "ROUNDS",
+    "SNAPSHOTS",
+    "rank_edge_tables",
+    "resume_from_state",
+    "run_crawl_job",
+    "run_graph",
+    "run_rank_job",
+]
