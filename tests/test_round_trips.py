@@ -56,3 +56,24 @@ def test_parsed_lines_keep_every_token(spark, data_dir):
     joined = nonblank.join(parsed, on="line_id")
     assert joined.count() == parsed.count() == nonblank.count()
     assert joined.where(F.col("n") != F.size("links") + 1).count() == 0
+
+
+def test_validated_lines_split_into_accepted_and_quarantine(spark, data_dir, tmp_path):
+    tables = _folder(data_dir)
+    out = str(tmp_path / "lines")
+    quarantine = dump.validate_lines(spark, tables, out)
+    accepted = spark.read.parquet(f"{out}/accepted")
+    raw = spark.read.parquet(os.path.join(tables, "adj_lines.parquet"))
+    nonblank_ids = raw.where(F.col("value").rlike(r"[^ \t\n\r\f]")).select("line_id").distinct()
+    assert accepted.count() == accepted.select("line_id").distinct().count() == nonblank_ids.count()
+    assert accepted.join(quarantine.where("reason = 'no_token'"), on="line_id").count() == 0
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantine.count()
+
+
+def test_validated_links_accept_exactly_the_kept_occurrences(spark, data_dir, tmp_path):
+    tables = _folder(data_dir)
+    out = str(tmp_path / "links")
+    crawl.validate_links(spark, tables, out)
+    accepted = {r.link_id for r in spark.read.parquet(f"{out}/accepted").collect()}
+    kept = {r.link_id for r in crawl.kept_occurrences(spark, tables).collect()}
+    assert accepted == kept
