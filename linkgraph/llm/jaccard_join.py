@@ -28,13 +28,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkgraph.llm.arrays import sum_over_tasks
 from linkgraph.llm.components import connected_components
 from linkgraph.llm.tables import in_map, membership_map, rows_of, saved
 from linkgraph.llm.words import mixed, shingle_sets, word_blocks
 
 # Counters of the shingle frequency table, as a power of two: 4 million of 2 bytes.
 COUNTER_BITS = 22
-COUNTERS_PER_ROW = 1 << 14
 # Token orders that a pair must pass.
 ORDERS = 3
 # Cells of the histogram that bounds how far two sets can overlap.
@@ -61,35 +61,16 @@ def _places(shingles: np.ndarray) -> np.ndarray:
 def _commonness(texts: DataFrame, length: int) -> np.ndarray:
     """How far each counter of the fixed-size shingle count lies above the mean."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << COUNTER_BITS, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros(1 << COUNTER_BITS, np.int32)
         for batch in batches:
             for _, shingles in _sets(batch, length):
                 totals[_places(shingles)] += 1
-        yield from _counter_rows({i: row for i, row in enumerate(totals.reshape(-1, COUNTERS_PER_ROW)) if row.any()})
+        return totals
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts").to_pylist()):
-                values = np.frombuffer(counts, np.int64 if len(counts) == 8 * COUNTERS_PER_ROW else np.uint16)
-                totals[row] = totals.get(row, 0) + values.astype(np.int64)
-        yield from _counter_rows(totals)
-
-    rows = texts.mapInArrow(count, "row int, counts binary").repartition("row").mapInArrow(add, "row int, counts binary")
-    counts = np.zeros((1 << COUNTER_BITS) // COUNTERS_PER_ROW * COUNTERS_PER_ROW, np.int64).reshape(-1, COUNTERS_PER_ROW)
-    for row in rows.collect():
-        values = np.frombuffer(row["counts"], np.int64 if len(row["counts"]) == 8 * COUNTERS_PER_ROW else np.uint16)
-        counts[row["row"]] = values
+    counts = sum_over_tasks(texts, count, 1 << COUNTER_BITS)
     mean = counts.mean()
-    return np.clip(16 * (counts.ravel() - mean) / np.sqrt(mean + 1) + 1024, 0, 65535).astype(np.uint16)
-
-
-def _counter_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counters as binary rows, two bytes each where that is enough."""
-    for row, values in totals.items():
-        packed = values.astype(np.uint16) if values.max(initial=0) < 1 << 16 else values.astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "counts": [packed.tobytes()]})
+    return np.clip(16 * (counts - mean) / np.sqrt(mean + 1) + 1024, 0, 65535).astype(np.uint16)
 
 
 def _prefix(shingles: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm import (
     benchmark_scan,
+    chat_roles,
+    curve_packing,
     jaccard_join,
+    maxent_model,
     next_text,
+    quality_model,
     secret_scan,
     shard_hash,
     simhash,
@@ -165,3 +169,32 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.join(near, "fingerprint", "left").select(
         *found.columns, F.when(F.col("doc_id") % 20 == 0, F.col("n_near")).alias("n_near")
     )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's token ids lie in sequences of 4096, with a checksum of each piece."""
+    return curve_packing.pack_documents(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids of documents labelled as good and not toxic."""
+    return _table(spark, sf_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity, the limit for its language, and whether it is accepted."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
+    return quality_model.judge_quality(docs, trusted_documents(spark, sf_dir)).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores of all documents by a model of nine tenths of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return maxent_model.score_texts(_table(spark, sf_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every turn with its repaired role and its part of the rendered conversation."""
+    return chat_roles.repair_conversations(_table(spark, sf_dir, "conversations"))

@@ -37,7 +37,7 @@ def membership_map(keys: DataFrame, column: str) -> np.ndarray:
     words = keys.groupBy(F.shiftright(place, 5).cast("int").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - MAP_BITS}) & 31 as int))")).alias("bits")
     )
-    found = words.toPandas()
+    found = words.toArrow()
     bits = np.zeros(1 << (MAP_BITS - 5), np.uint32)
     bits[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
     return bits
