@@ -22,11 +22,14 @@ def _rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def sum_over_tasks(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, bits: bool = False
+) -> np.ndarray:
     """Apply ``of_task`` to the batches of each partition and add up the arrays it returns.
 
     Arrays hold ``size`` floats or non-negative integers. They are added in
     pieces on the executors; the driver receives one array, whatever the input.
+    With ``bits`` the arrays are bytes of bits, and a bit is set if any task set it.
     """
     schema = "row int, type string, data binary"
 
@@ -39,11 +42,14 @@ def sum_over_tasks(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             for row, kind, data in zip(*(column.to_pylist() for column in batch.columns)):
                 values = np.frombuffer(data, kind)
-                wide = np.float64 if values.dtype.kind == "f" else np.int64
-                totals[row] = totals.get(row, 0) + values.astype(wide)
+                if bits:
+                    totals[row] = totals[row] | values if row in totals else values
+                else:
+                    wide = np.float64 if values.dtype.kind == "f" else np.int64
+                    totals[row] = totals.get(row, 0) + values.astype(wide)
         yield from _rows(totals)
 
-    total = np.zeros(size)
+    total = np.zeros(size, np.uint8 if bits else np.float64)
     for row in rows.mapInArrow(split, schema).repartition("row").mapInArrow(add, schema).toLocalIterator():
         values = np.frombuffer(row["data"], row["type"])
         total[row["row"] * ROW_VALUES : row["row"] * ROW_VALUES + len(values)] = values

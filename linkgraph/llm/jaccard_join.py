@@ -39,6 +39,7 @@ COUNTER_BITS = 22
 ORDERS = 3
 # Cells of the histogram that bounds how far two sets can overlap.
 CELLS = 256
+MAX_CELL = 255
 # Members per token that are compared with all others: in the first round, and times this in each next.
 CENTRE_GROWTH = 16
 
@@ -74,13 +75,11 @@ def _commonness(texts: DataFrame, length: int) -> np.ndarray:
 
 
 def _prefix(shingles: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The tokens that a similar set must touch under one of the token orders."""
+    """The tokens that a similar set must touch under one of the token orders, in that order."""
     size = len(shingles) - (percent * len(shingles) + 99) // 100 + 1
-    if size >= len(shingles):
-        return shingles
     ties = mixed(shingles + np.uint64(order)) >> np.uint64(16)
     rank = (common[_places(shingles)].astype(np.uint64) << np.uint64(48)) | ties
-    return shingles[np.argpartition(rank, size - 1)[:size]]
+    return shingles[np.argsort(rank)[:size]]
 
 
 def _class_members(texts: DataFrame, length: int) -> DataFrame:
@@ -135,25 +134,27 @@ def _candidates(texts: DataFrame, length: int, percent: int, common: Broadcast,
                     continue
                 seen.add(own)
                 tokens = _prefix(shingles, common.value, 0, percent)
-                tokens = tokens[in_map(shared.value, tokens)]
-                if len(tokens):
+                places = np.flatnonzero(in_map(shared.value, tokens))
+                if len(places):
                     others = [
                         np.sort(_prefix(shingles, common.value, k, percent).astype(np.uint32)) for k in range(1, ORDERS)
                     ]
-                    cells = np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 65535)
-                    rows.append((own, len(shingles), tokens.view(np.int64), [x.tobytes() for x in others], cells.astype(np.uint16).tobytes()))
+                    cells = np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+                    cells = np.minimum(cells, MAX_CELL).astype(np.uint8).tobytes()
+                    rows.append((own, len(shingles), tokens[places].view(np.int64), places, [x.tobytes() for x in others], cells))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(column, kind)
                         for column, kind in zip(
-                            zip(*rows), [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.binary()]
+                            zip(*rows),
+                            [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.binary()],
                         )
                     ],
-                    ["class", "n", "tokens", "orders", "cells"],
+                    ["class", "n", "tokens", "places", "orders", "cells"],
                 )
 
-    return texts.mapInArrow(describe, "class long, n long, tokens array<long>, orders array<binary>, cells binary")
+    return texts.mapInArrow(describe, "class long, n long, tokens array<long>, places array<int>, orders array<binary>, cells binary")
 
 
 def _may_link(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -166,8 +167,8 @@ def _may_link(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                 *(batch.column(c).to_pylist() for c in ("n_a", "n_b", "cells_a", "cells_b", "orders_a", "orders_b"))
             ):
                 # Enough in common: 100 * both >= percent * (n_a + n_b - both).
-                cells = np.minimum(np.frombuffer(cells_a, np.uint16), np.frombuffer(cells_b, np.uint16))
-                most = n_a if cells.max() == 65535 else int(cells.sum(dtype=np.int64))
+                cells = np.minimum(np.frombuffer(cells_a, np.uint8), np.frombuffer(cells_b, np.uint8))
+                most = n_a if cells.max() == MAX_CELL else int(cells.sum(dtype=np.int64))
                 keep.append(
                     (100 + percent) * most >= percent * (n_a + n_b)
                     and all(
@@ -188,7 +189,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, length: int, percent: int) -> Da
     """The pairs whose whole shingle sets are similar enough."""
     spark = texts.sparkSession
     wanted = spark.sparkContext.broadcast(
-        membership_map(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
+        membership_map(pairs.select("a").union(pairs.select("b")))
     )
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,42 +223,51 @@ def _class_links(texts: DataFrame, length: int, percent: int) -> DataFrame | Non
     """Components of linked classes, ``node, root``; None without any link."""
     sc = texts.sparkSession.sparkContext
     common = sc.broadcast(_commonness(texts, length))
-    shared = sc.broadcast(membership_map(_shared_tokens(texts, length, percent, common), "token"))
+    shared = sc.broadcast(membership_map(_shared_tokens(texts, length, percent, common)))
     classes = saved(_candidates(texts, length, percent, common, shared).dropDuplicates(["class"]), "jaccard-classes")
-    members = classes.select(F.explode("tokens").alias("token"), "class", "n", F.col("class").alias("root"))
+    # The more shared tokens a class has, the more typical it is of its group: centres come first.
+    members = classes.select(
+        F.struct((-F.size("tokens")).alias("rarity"), "class").alias("rank"), "class", "n", F.col("class").alias("root"),
+        F.explode(F.arrays_zip("tokens", "places")).alias("one"),
+    ).select(F.col("one.tokens").alias("token"), F.col("one.places").alias("place"), "rank", "class", "n", "root")
     edges, components, centres = None, None, 1
     while True:
-        # Only tokens whose members lie in several components can still link anything.
-        open_tokens = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        members = saved(members.join(open_tokens.where("low < high").select("token"), "token"), "jaccard-members")
+        # Only tokens whose members lie in several components can still link anything, and only
+        # members that might overlap enough with the smallest set there.
+        groups = members.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least"))
+        members = saved(
+            members.join(groups.where("low < high"), "token")
+            .where(f"{100 + percent} * (n - place) >= {percent} * (n + least)")
+            .select("token", "place", "rank", "class", "n", "root"),
+            "jaccard-members",
+        )
         if members.isEmpty():
             return components
-        place = F.row_number().over(Window.partitionBy("token").orderBy("class"))
-        chosen = members.withColumn("place", place).where(F.col("place") <= centres)
+        number = F.row_number().over(Window.partitionBy("token").orderBy("rank"))
+        chosen = members.withColumn("number", number).where(F.col("number") <= centres)
         chosen = chosen.groupBy("token").agg(
-            F.collect_list(F.struct("class", "n", "root")).alias("centres"), F.max("class").alias("last")
+            F.collect_list(F.struct("rank", "place", "n", "root")).alias("centres"), F.max("rank").alias("last")
         )
         met = members.join(chosen, "token")
-        pairs = (
-            met.withColumn("centre", F.explode("centres"))
-            .where("centre.class < class and centre.root <> root")
-            .where(f"100 * least(n, centre.n) >= {percent} * greatest(n, centre.n)")
-            .select(F.col("centre.class").alias("a"), F.col("class").alias("b"))
-            .distinct()
+        # At the first token that two sets share, what follows it in the shorter rest bounds their overlap.
+        apart = F.expr(
+            "filter(centres, c -> c.rank < rank and c.root <> root"
+            f" and 100 * least(n, c.n) >= {percent} * greatest(n, c.n)"
+            f" and {100 + percent} * least(n - place, c.n - c.place) >= {percent} * (n + c.n))"
         )
-        pairs = saved(_may_link(pairs, classes, percent), "jaccard-pairs")
+        pairs = met.select(F.explode(apart).alias("centre"), "class").select(F.col("centre.rank.class").alias("a"), F.col("class").alias("b"))
+        pairs = saved(_may_link(pairs.distinct(), classes, percent), "jaccard-pairs")
         if not pairs.isEmpty():
             links = saved(_linked(texts, pairs, length, percent), "jaccard-links")
             edges = links if edges is None else edges.union(links)
             if not links.isEmpty():
                 components = saved(connected_components(edges), "jaccard-components")
-        members = met.where("class > last").select("token", "class", "n", "root")
+        members = met.where("rank > last").select("token", "place", "rank", "class", "n", "root")
         if components is not None:
             members = (
                 members.drop("root")
                 .join(components.withColumnRenamed("node", "class"), "class", "left")
                 .withColumn("root", F.coalesce("root", "class"))
-                .select("token", "class", "n", "root")
             )
         centres *= CENTRE_GROWTH
 

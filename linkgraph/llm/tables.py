@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.arrays import sum_over_tasks
 from linkgraph.settings import scratch_path
 
-# Bits of a membership map: 2 MB, whatever the number of keys.
-MAP_BITS = 24
+# Bits of a membership map as a power of two: 8 MB, whatever the number of keys.
+MAP_BITS = 26
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -28,23 +32,22 @@ def rows_of(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
 
 
-def membership_map(keys: DataFrame, column: str) -> np.ndarray:
-    """A fixed-size bit map of 64-bit keys: a key whose bit is unset is surely absent.
+def membership_map(keys: DataFrame) -> np.ndarray:
+    """A fixed-size bit map of the 64-bit keys in the first column: a key whose bit is unset is surely absent.
 
-    It only spares work on rows that cannot match; an exact join must follow.
+    It only spares work on rows that cannot match; exact conditions must follow.
     """
-    place = F.shiftrightunsigned(F.col(column), 64 - MAP_BITS)
-    words = keys.groupBy(F.shiftright(place, 5).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - MAP_BITS}) & 31 as int))")).alias("bits")
-    )
-    found = words.toArrow()
-    bits = np.zeros(1 << (MAP_BITS - 5), np.uint32)
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    return bits
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        found = np.zeros(1 << MAP_BITS, bool)
+        for batch in batches:
+            found[(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)] = True
+        return np.packbits(found)
+
+    return sum_over_tasks(keys, mark, 1 << (MAP_BITS - 3), bits=True)
 
 
 def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit keys may be in a membership map."""
-    place = keys >> np.uint64(64 - MAP_BITS)
-    return (bits[(place >> np.uint64(5)).astype(np.int64)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 == 1
-
+    place = (keys >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (bits[place >> 3] >> (7 - (place & 7))) & 1 == 1
