@@ -84,11 +84,12 @@ def within_radius(queries: DataFrame, documents: DataFrame, radius: int = RADIUS
 
     def block(high: str, low: str, start: int, end: int) -> str:
         """Bits start (first) to end of the 128, by shifts of the two halves."""
-        parts = [
-            f"shiftleft(shiftrightunsigned({half}, {64 * (i + 1) - min(end, 64 * (i + 1))}) & {(1 << (min(end, 64 * (i + 1)) - max(start, 64 * i))) - 1}L, {end - min(end, 64 * (i + 1))})"
-            for i, half in enumerate((high, low))
-            if max(start, 64 * i) < min(end, 64 * (i + 1))
-        ]
+        parts = []
+        for i, half in enumerate((high, low)):
+            first, last = max(start, 64 * i), min(end, 64 * (i + 1))
+            if first < last:
+                mask = (1 << (last - first)) - 1 if last - first < 64 else -1
+                parts.append(f"shiftleft(shiftrightunsigned({half}, {64 * (i + 1) - last}) & {mask}L, {end - last})")
         return "(" + " | ".join(parts) + ")"
 
     choices = list(combinations(range(len(blocks)), 2))
