@@ -7,7 +7,7 @@ identical rows and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINK_COLUMNS = ("link_id", "src", "dst", "pos", "seen_at")
@@ -58,6 +58,37 @@ def classify_links(occurrences: DataFrame, pages: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("_src_ok", "_dst_ok")
 
 
+def from_declared(occurrences: DataFrame, pages: DataFrame) -> DataFrame:
+    """Occurrences with a non-null target whose source is declared, whatever the target."""
+    return occurrences.where(F.col("dst").isNotNull()).join(
+        pages.select(F.col("page").alias("src")), on="src", how="left_semi"
+    )
+
+
+def late_pages(page_links: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``page, max_lateness_us`` for sources with an occurrence that came too late.
+
+    An occurrence is late when one that arrived before it was seen after it; its
+    lateness is the distance to the latest such sighting. Sightings are first
+    folded to one row per arrival second and running maxima are taken hour by
+    hour, so no task orders the whole crawl.
+    """
+    seen = page_links.select("link_id", "src", "seen_at").distinct().join(arrivals, on="link_id")
+    seconds = seen.groupBy("arrived_at").agg(F.max("seen_at").alias("newest"))
+    seconds = seconds.withColumn("hour", F.date_trunc("hour", "arrived_at"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per hour of the crawl.
+    hours = seconds.groupBy("hour").agg(F.max("newest").alias("newest"))
+    hours = hours.select("hour", F.max("newest").over(earlier.orderBy("hour")).alias("past_hours"))
+    before = seconds.join(hours, on="hour").select(
+        "arrived_at",
+        F.greatest("past_hours", F.max("newest").over(earlier.partitionBy("hour").orderBy("arrived_at"))).alias("before"),
+    )
+    late = seen.join(before, on="arrived_at").where(F.col("before") > F.col("seen_at"))
+    lateness = F.unix_micros("before") - F.unix_micros("seen_at")
+    return late.groupBy(F.col("src").alias("page")).agg(F.max(lateness).alias("max_lateness_us"))
+
+
 def kept_links(occurrences: DataFrame, pages: DataFrame) -> DataFrame:
     """Occurrences with a non-null target whose source and target are both declared."""
     src_ok = pages.select(F.col("page").alias("src"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import empty_strings, tokens
+from linkgraph.operators.report import number_rows
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -76,8 +77,9 @@ def declarations(adjacency: DataFrame) -> DataFrame:
 def drop_red_links(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep link occurrences whose target is declared (a semi-join; no page is removed).
 
-    The target side is skewed towards hub pages; AQE's skew-join handling splits
-    the hot partition, and a small page table is broadcast at run time.
+    Targets are skewed towards hub pages. Give ``pages`` as a table read from
+    files: the join then exchanges both sides and Spark can split a hub's part,
+    which it doesn't do for a page table that is already partitioned by title.
     """
     return edges.join(pages.select(F.col("page").alias("dst")), on="dst", how="left_semi")
 
@@ -93,11 +95,6 @@ def out_degree(adjacency: DataFrame) -> DataFrame:
     return adjacency.select("page", F.size("links").cast("long").alias("out_degree"))
 
 
-def count_pages(adjacency: DataFrame) -> DataFrame:
-    """N: the number of adjacency rows (lines), not of distinct pages."""
-    return adjacency.agg(F.count(F.lit(1)).cast("long").alias("num_nodes"))
-
-
 def build_adjacency(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """Regroup occurrences by source into one row per page with sorted links.
 
@@ -129,6 +126,26 @@ def backlinks(edges: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def backlink_pieces(edges: DataFrame, pages: DataFrame, size: int = 1000) -> DataFrame:
+    """The reverse index in rows of bounded size: ``page, piece, sources``.
+
+    A page's sources, one per occurrence in ascending order, are cut every
+    ``size`` entries; pieces count from 0, and a page without any has one empty
+    piece. Occurrences are numbered over the whole sorted table and a page's
+    first number is taken off, so a hub's sources spread over many tasks.
+    """
+    numbered = number_rows(edges.select("dst", "src").orderBy("dst", "src"), "place")
+    first = numbered.groupBy("dst").agg(F.min("place").alias("first"))
+    pieces = (
+        numbered.join(first, on="dst")
+        .groupBy(F.col("dst").alias("page"), F.floor((F.col("place") - F.col("first")) / size).cast("long").alias("piece"))
+        .agg(F.sort_array(F.collect_list("src")).alias("sources"))
+    )
+    return pages.select("page").join(pieces, on="page", how="left").select(
+        "page", F.coalesce("piece", F.lit(0)).cast("long").alias("piece"), F.coalesce("sources", empty_strings()).alias("sources")
+    )
+
+
 def clean_graph(adjacency: DataFrame) -> DataFrame:
     """A closed graph: one row per declared page, every remaining link targets a declared page."""
     pages = declared_pages(adjacency)
@@ -151,13 +168,15 @@ def kept_out_degree(kept_edges: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def in_degree(kept_edges: DataFrame, pages: DataFrame) -> DataFrame:
+def in_degree(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """``page, in_degree, linking_pages`` for every declared page.
 
-    Counted first per (target, source) pair so the hub's in-links are summed
-    map-side instead of being shipped one by one to a single task.
+    ``edges`` may still hold red links: their targets find no page in the last
+    join. Without a join on the target before it, occurrences are summed per
+    (target, source) pair and then per target before each exchange, so a hub's
+    in-links never travel one by one to a single task.
     """
-    pairs = kept_edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    pairs = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
     per_dst = pairs.groupBy(F.col("dst").alias("page")).agg(
         F.sum("n").alias("in_degree"), F.count(F.lit(1)).alias("linking_pages")
     )

@@ -166,19 +166,6 @@ def iterate_ranks(
         yield k, current
 
 
-def pagerank(
-    graph: RankGraph,
-    ranks: DataFrame | None = None,
-    iterations: int = ROUNDS,
-    damping: float = DAMPING,
-) -> DataFrame:
-    """Ranks after ``iterations`` rounds (a checkpointed ``page, rank`` table)."""
-    result = None
-    for _, result in iterate_ranks(graph, ranks, iterations, damping):
-        pass
-    return result
-
-
 def state_edges(state: DataFrame) -> DataFrame:
     """Occurrences of an uncleaned rank state: ``src, dst, share`` per link token.
 
@@ -208,6 +195,12 @@ def merge_state_links(state: DataFrame) -> DataFrame:
     )
 
 
+def state_ranks(state: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """``page, rank`` after one damped update of a saved, uncleaned state."""
+    incoming = state_edges(state).groupBy(F.col("dst").alias("page")).agg(F.sum("share").alias("incoming"))
+    return damp(attach_incoming(state_vertices(state), incoming), damping)
+
+
 def pagerank_step(state: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One damped update of a saved, uncleaned state ``page, rank, links``.
 
@@ -215,9 +208,7 @@ def pagerank_step(state: DataFrame, damping: float = DAMPING) -> DataFrame:
     nobody links to them). The result has one row per page with its merged,
     sorted links, so it can be fed back into ``pagerank_step``.
     """
-    incoming = state_edges(state).groupBy(F.col("dst").alias("page")).agg(F.sum("share").alias("incoming"))
-    ranked = damp(attach_incoming(state_vertices(state), incoming), damping)
-    return ranked.join(merge_state_links(state), on="page")
+    return state_ranks(state, damping).join(merge_state_links(state), on="page")
 
 
 def state_rank_graph(merged: DataFrame, partitions: int | None = None) -> RankGraph:

@@ -16,6 +16,7 @@ from linkgraph.operators.graph import (
     parse_adjacency,
 )
 from linkgraph.operators.rank import RankGraph, prepare_rank_graph
+from linkgraph.settings import written_table
 
 
 @dataclass
@@ -43,7 +44,7 @@ def dump_graph(lines: DataFrame) -> LinkGraph:
     if "line_id" in lines.columns:
         lines = distinct_lines(lines.select("line_id", "value"))
     adjacency = parse_adjacency(lines)
-    declared = declarations(adjacency)
+    declared = written_table(declarations(adjacency), "declared-pages")
     pages = declared.select("page")
     edges = explode_links(adjacency)
     kept = drop_red_links(edges, pages)
@@ -53,9 +54,9 @@ def dump_graph(lines: DataFrame) -> LinkGraph:
 
 def crawl_graph(page_titles: DataFrame, page_links: DataFrame) -> LinkGraph:
     """The structured crawl as a graph: declared titles and one occurrence per link_id."""
-    declared = title_declarations(page_titles)
+    declared = written_table(title_declarations(page_titles), "declared-titles")
     pages = declared.select("page")
-    occurrences = link_occurrences(page_links)
+    occurrences = link_occurrences(page_links.select("link_id", "src", "dst"))
     kept = kept_links(occurrences, pages)
     return LinkGraph(pages=pages, edges=occurrences, kept=kept, count=crawl_page_count(page_titles), declared=declared)
 

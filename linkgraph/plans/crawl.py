@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.audit import approx_quantiles, fixable_targets, histogram, target_tally
-from linkgraph.operators.crawl import LINK_COLUMNS, classify_links, link_occurrences, red_links
-from linkgraph.operators.graph import backlinks, build_adjacency, in_degree, kept_out_degree
+from linkgraph.operators.crawl import (
+    LINK_COLUMNS,
+    classify_links,
+    from_declared,
+    late_pages,
+    link_occurrences,
+    red_links,
+)
+from linkgraph.operators.graph import backlink_pieces, backlinks, build_adjacency, in_degree, kept_out_degree
 from linkgraph.operators.rank import iterate_ranks
 from linkgraph.operators.report import full_ranking, top_pages
 from linkgraph.plans.common import LinkGraph, crawl_graph
 from linkgraph.plans.dump import _union_rounds, converge, final_scores, top_in_degree
 from linkgraph.plans.runs import run_graph
-from linkgraph.settings import ROUNDS, scratch_path
-from linkgraph.sources.tables import page_links, page_titles
+from linkgraph.settings import ROUNDS, scratch_path, written_table
+from linkgraph.sources.tables import link_arrivals, page_links, page_titles
 from linkgraph.sources.text import adjacency_lines
 
-# Characters that separate tokens in the adjacency text format.
-SEPARATORS = " \t\r\n\f"
-
 
 def graph_of(spark: SparkSession, tables: str) -> LinkGraph:
     return crawl_graph(page_titles(spark, tables), page_links(spark, tables))
@@ -46,7 +50,7 @@ def kept_occurrences(spark: SparkSession, tables: str) -> DataFrame:
 
 def in_degrees(spark: SparkSession, tables: str) -> DataFrame:
     g = graph_of(spark, tables)
-    return in_degree(g.kept, g.pages)
+    return in_degree(from_declared(g.edges, g.pages), g.pages)
 
 
 def in_degree_histogram(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,7 +71,9 @@ def in_degree_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def wanted_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Undeclared link targets from declared pages: ``target, occurrences, linking_pages``."""
     g = graph_of(spark, tables)
-    return target_tally(red_links(g.edges, g.pages))
+    # Counted before the join, which then sees one row per target.
+    tally = target_tally(from_declared(g.edges, g.pages))
+    return tally.join(g.pages.select(F.col("page").alias("target")), on="target", how="left_anti")
 
 
 def fixable_red_links(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,6 +151,17 @@ def validate_links(spark: SparkSession, tables: str, output_path: str | None = N
     return quarantine
 
 
+def late_link_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """``page, max_lateness_us``: pages whose links arrived after links seen later, to size a watermark."""
+    return late_pages(page_links(spark, tables), link_arrivals(spark, tables))
+
+
+def backlink_index_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """``page, piece, sources``: the reverse index in pieces of at most 1,000 sources, written as a table."""
+    g = graph_of(spark, tables)
+    return written_table(backlink_pieces(g.kept, g.pages), "backlink-pieces")
+
+
 def validate_titles(spark: SparkSession, tables: str, output_path: str | None = None) -> DataFrame:
     """Flag ``page_id, reason``: null, empty, padded or repeated titles, first rule wins."""
     titles = page_titles(spark, tables)
@@ -154,7 +171,7 @@ def validate_titles(spark: SparkSession, tables: str, output_path: str | None =
     reason = (
         F.when(F.col("title").isNull(), F.lit("null_title"))
         .when(F.col("title") == "", F.lit("empty_title"))
-        .when(F.col("title").rlike(f"^{pad}|{pad}$"), F.lit("padded_title"))
+        .when(F.col("title").rlike(f"^{pad}|{pad}\\z"), F.lit("padded_title"))
         .when(F.col("page_id") > F.col("_first"), F.lit("repeated_title"))
     )
     flagged = t.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -206,7 +223,7 @@ def summary(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0)), F.lit(0))
         .cast("long").alias("self_links"),
     )
-    degrees = in_degree(g.kept, g.pages).join(kept_out_degree(g.kept, g.pages), on="page")
+    degrees = in_degree(from_declared(g.edges, g.pages), g.pages).join(kept_out_degree(g.kept, g.pages), on="page")
     page_stats = degrees.agg(
         F.count(F.lit(1)).cast("long").alias("pages"),
         F.sum(F.when(F.col("out_degree") == 0, 1).otherwise(0)).cast("long").alias("dangling_pages"),

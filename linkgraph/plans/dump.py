@@ -150,8 +150,8 @@ def reciprocal_links(spark: SparkSession, tables: str) -> DataFrame:
 def wanted_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Red-link targets: ``target, occurrences, linking_pages``."""
     g = graph_of(spark, tables)
-    red = g.edges.join(g.pages.select(F.col("page").alias("dst")), on="dst", how="left_anti")
-    return target_tally(red)
+    # Counted before the join, which then sees one row per target.
+    return target_tally(g.edges).join(g.pages.select(F.col("page").alias("target")), on="target", how="left_anti")
 
 
 def fixable_red_links(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,7 +169,7 @@ def title_case_collisions(spark: SparkSession, tables: str) -> DataFrame:
 def in_degree_top(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
     """The ``k`` pages with most kept in-links: ``position, page, in_degree, linking_pages``."""
     g = graph_of(spark, tables)
-    return top_in_degree(in_degree(g.kept, g.pages), k)
+    return top_in_degree(in_degree(g.edges, g.pages), k)
 
 
 def top_in_degree(degrees: DataFrame, k: int = 100) -> DataFrame:
@@ -247,7 +247,7 @@ def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0)), F.lit(0))
         .cast("long").alias("self_links"),
     )
-    degrees = in_degree(g.kept, g.pages).join(kept_out_degree(g.kept, g.pages), on="page")
+    degrees = in_degree(g.edges, g.pages).join(kept_out_degree(g.kept, g.pages), on="page")
     page_stats = degrees.agg(
         F.count(F.lit(1)).cast("long").alias("pages"),
         F.sum(F.when(F.col("out_degree") == 0, 1).otherwise(0)).cast("long").alias("dangling_pages"),

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.functions.text import tokens
-from linkgraph.operators.rank import pagerank_state, pagerank_step
+from linkgraph.operators.rank import pagerank_state, state_ranks
 from linkgraph.operators.report import filter_min_rank, normalize_ranks
-from linkgraph.settings import DAMPING, scratch_path
+from linkgraph.settings import DAMPING, reliable_checkpoint, scratch_path
 from linkgraph.sources.tables import rank_lines
 from linkgraph.sources.text import parse_rank_state, write_numbered_ranking, write_rank_state, write_ranking
 
@@ -23,6 +23,15 @@ def saved_state(spark: SparkSession, tables: str) -> DataFrame:
     return parse_rank_state(rank_lines(spark, tables))
 
 
+def checked_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The saved state computed whole, once, so that any malformed line fails the job here.
+
+    Later steps read some columns only; without this, the check of a rank that
+    no step reads would never run.
+    """
+    return reliable_checkpoint(saved_state(spark, tables))
+
+
 def state_count(lines: DataFrame) -> DataFrame:
     """N of a state: lines holding a token."""
     return lines.where(F.size(tokens("value")) > 0).agg(F.count(F.lit(1)).cast("long").alias("num_nodes"))
@@ -70,13 +79,13 @@ def state_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def step_state(spark: SparkSession, tables: str, damping: float = DAMPING) -> DataFrame:
     """One damped round on the saved state: ``page, rank`` for every row page and linked title."""
-    return pagerank_step(saved_state(spark, tables), damping).select("page", "rank")
+    return state_ranks(checked_state(spark, tables), damping)
 
 
 def resume_state(spark: SparkSession, tables: str, rounds: int = 5, output_path: str | None = None,
                  damping: float = DAMPING) -> DataFrame:
     """Apply ``rounds`` rounds to the saved state and write the result: ``page, rank, links``."""
-    result = pagerank_state(saved_state(spark, tables), rounds, damping)
+    result = reliable_checkpoint(pagerank_state(checked_state(spark, tables), rounds, damping))
     write_rank_state(result, output_path or scratch_path(spark, "resumed-state"))
     return result
 

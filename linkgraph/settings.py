@@ -49,6 +49,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/linkgraph-jobs/{name}-{uuid.uuid4().hex}"
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once under the checkpoint folder and return it as read from there.
+
+    Unlike a cached or aggregated table it carries no partitioning of its own,
+    so a join with it exchanges both sides and can split a hot key.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used to co-partition persisted graph tables."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

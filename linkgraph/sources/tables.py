@@ -8,6 +8,7 @@ ADJ_LINES = "adj_lines"
 RANK_LINES = "rank_lines"
 PAGE_TITLES = "page_titles"
 PAGE_LINKS = "page_links"
+LINK_ARRIVALS = "link_arrivals"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +30,7 @@ def page_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_links(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, PAGE_LINKS)
+
+
+def link_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, LINK_ARRIVALS)

@@ -25,9 +25,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file or of a folder of part files, one ``value`` row per line.
 
     Files whose names start with ``_`` or ``.`` (job markers, checksums) are
-    skipped, as Spark's file sources do.
+    skipped, as Spark's file sources do. Only LF ends a line; CR separates tokens.
     """
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
