@@ -14,7 +14,7 @@ every block on its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ ROLES = ("system", "user", "assistant")
 OTHER_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 # Turn numbers solved together.
 BLOCK_TURNS = 4096
+# Rows handed back to Spark at once.
+FRAME_ROWS = 5000
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 0.5
 NEVER = 1e18
 START = 3  # state before the first message; the other states are indexes of ROLES
@@ -73,6 +75,12 @@ def _groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[t
         yield key, run
 
 
+def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows as data frames of bounded length."""
+    while part := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(part, columns=columns)
+
+
 def best_roles(given: list[int | None], before: int, after: int | None) -> list[int]:
     """Roles of the cheapest legal continuation from one state to another (None: any)."""
     costs, choices = np.full(4, NEVER), []
@@ -122,26 +130,24 @@ def repair_conversations(
     kind = rows.schema["conversation"].dataType.simpleString()
     key, order = ["conversation", "block"], ["turn", "role", "text_key"]
 
-    def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
+    def costs_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for (conversation, block), run in _groups(frames, key):
             total, count, last = None, 0, None
             for row in run:
                 if row != last:
                     one = _TURN[_role(row.role)]
                     total, count, last = one if total is None else _then(total, one), count + 1, row
-            found.append((conversation, block, total.ravel().tolist(), count))
-            if len(found) == 10_000:
-                yield pd.DataFrame(found, columns=[*key, "costs", "turns"])
-                found = []
-        yield pd.DataFrame(found, columns=[*key, "costs", "turns"])
+            yield conversation, block, total.ravel().tolist(), count
+
+    def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _frames(costs_of(frames), [*key, "costs", "turns"])
 
     blocks = (
         rows.select(*key, *order).repartition(*key).sortWithinPartitions(*key, *order)
         .mapInPandas(cost, f"conversation {kind}, block long, costs array<double>, turns long")
     )
 
-    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def routes_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for (conversation,), run in _groups(frames, ["conversation"]):
             names, counts, choices, costs = [], [], [], np.full(4, NEVER)
             costs[START] = 0
@@ -154,13 +160,13 @@ def repair_conversations(
             after = [int(costs.argmin())]
             for choice in reversed(choices):
                 after.append(int(choice[after[-1]]))
-            states = after[::-1]
-            yield pd.DataFrame(
-                {
-                    "conversation": [conversation] * len(names), "block": names, "before": states[:-1], "after": states[1:],
-                    "first": np.cumsum(counts) - counts, "ends": [False] * (len(names) - 1) + [True],
-                }
-            )
+            states, first = after[::-1], 0
+            for i, (block, count) in enumerate(zip(names, counts)):
+                yield conversation, block, states[i], states[i + 1], first, i == len(names) - 1
+                first += count
+
+    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _frames(routes_of(frames), [*key, "before", "after", "first", "ends"])
 
     routes = saved(
         blocks.repartition("conversation").sortWithinPartitions(*key)
@@ -168,15 +174,14 @@ def repair_conversations(
         "chat-routes",
     )
 
-    def render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["conversation", "turn", "position", "given_role", "role", "action", "rendered"]
+    def turns_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for (conversation, _), run in _groups(frames, key):
             plan, kept = next(run), []
             for row in run:
                 if not kept or (row.turn, row.role, row.text) != (kept[-1].turn, kept[-1].role, kept[-1].text):
                     kept.append(row)
             # Columns with nulls arrive as floats.
-            state, after, first, found = int(plan.before), int(plan.after), int(plan.first), []
+            state, after, first = int(plan.before), int(plan.after), int(plan.first)
             for i, (row, role) in enumerate(zip(kept, best_roles([_role(row.role) for row in kept], state, after))):
                 action = _step(state, role)[1]
                 if action == "merge":
@@ -186,9 +191,13 @@ def repair_conversations(
                     text = ("" if state == START else "<|im_end|>\n") + heads + f"<|im_start|>{ROLES[role]}\n{row.text}"
                 if plan.ends and i == len(kept) - 1:
                     text += "<|im_end|>\n"
-                found.append((conversation, row.turn, first + i, row.role, ROLES[role], action, text))
+                yield conversation, row.turn, first + i, row.role, ROLES[role], action, text
                 state = role
-            yield pd.DataFrame(found, columns=names).astype({"turn": "Int64"})
+
+    def render(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["conversation", "turn", "position", "given_role", "role", "action", "rendered"]
+        for frame in _frames(turns_of(frames), names):
+            yield frame.astype({"turn": "Int64"})
 
     # A block's route comes first among its rows.
     joined = rows.withColumn("is_turn", F.lit(True)).unionByName(routes.withColumn("is_turn", F.lit(False)), allowMissingColumns=True)

@@ -21,6 +21,9 @@ def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+# A full stop or comma between a letter and white space, which is a token of its own.
+_SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+
 
 class WordTokenizer(dict):
     """Ids of a text as little-endian bytes; a dict from words to their ids.
@@ -61,7 +64,11 @@ class WordTokenizer(dict):
 
     def ids(self, text: str | None) -> bytes:
         """All ids of a text; null and empty texts have none."""
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        if b"<|" not in data:
+            # Special tokens are the only ones that tell A from a.
+            data = _SENTENCE_MARK.sub(rb" \1", data.lower())
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 @lru_cache(maxsize=1)
