@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.arrays import sum_over_tasks
+from linkgraph.llm.words import mixed
 from linkgraph.settings import scratch_path
 
 # Bits of a membership map as a power of two: 8 MB, whatever the number of keys.
 MAP_BITS = 26
+# Bits that each key sets, so that few other keys look present by chance.
+BITS_PER_KEY = 4
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -32,8 +35,13 @@ def rows_of(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
 
 
+def _places(keys: np.ndarray) -> list[np.ndarray]:
+    """The bits of each unsigned 64-bit key."""
+    return [(mixed(keys + np.uint64(i)) >> np.uint64(64 - MAP_BITS)).astype(np.int64) for i in range(BITS_PER_KEY)]
+
+
 def membership_map(keys: DataFrame) -> np.ndarray:
-    """A fixed-size bit map of the 64-bit keys in the first column: a key whose bit is unset is surely absent.
+    """A fixed-size bit map of the 64-bit keys in the first column: a key with an unset bit is surely absent.
 
     It only spares work on rows that cannot match; exact conditions must follow.
     """
@@ -41,7 +49,8 @@ def membership_map(keys: DataFrame) -> np.ndarray:
     def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         found = np.zeros(1 << MAP_BITS, bool)
         for batch in batches:
-            found[(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - MAP_BITS)).astype(np.int64)] = True
+            for places in _places(batch.column(0).to_numpy().view(np.uint64)):
+                found[places] = True
         return np.packbits(found)
 
     return sum_over_tasks(keys, mark, 1 << (MAP_BITS - 3), bits=True)
@@ -49,5 +58,7 @@ def membership_map(keys: DataFrame) -> np.ndarray:
 
 def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit keys may be in a membership map."""
-    place = (keys >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-    return (bits[place >> 3] >> (7 - (place & 7))) & 1 == 1
+    present = np.ones(len(keys), bool)
+    for places in _places(keys):
+        present &= (bits[places >> 3] >> (7 - (places & 7))) & 1 == 1
+    return present
