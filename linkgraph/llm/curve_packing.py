@@ -66,27 +66,27 @@ def _tokenised(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``id, key, count, ids``: ids as 2- or 4-byte numbers, key by the curve and then by chance."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
-        end = np.array([end_id], tokenizer.kind).tobytes()
-        directions = _directions(max(tokenizer.full.get_vocab_size(), end_id + 1))
-        for batch in batches:
-            ids = [tokenizer.ids(text.as_py()) + end for text in batch.column("text")]
-            points = np.zeros((len(ids), DIMENSIONS))
-            for row, one in enumerate(ids):
-                present = np.unique(np.frombuffer(one, tokenizer.kind))
-                points[row] = directions[present].sum(axis=0) / np.sqrt(len(present))
-            cells = np.clip((points + 4) / 8 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-            spread = batch.column("chance").to_numpy().view(np.uint64) >> np.uint64(64 - 62 + DIMENSIONS * BITS)
-            key = (hilbert_place(cells, BITS) << (62 - DIMENSIONS * BITS)) | spread.astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"),
-                    pa.array(key),
-                    pa.array([len(one) // tokenizer.kind.itemsize for one in ids], pa.int64()),
-                    pa.array(ids, pa.binary()),
-                ],
-                ["id", "key", "count", "ids"],
-            )
+        with word_tokenizer(tokenizer_path) as tokenizer:
+            end = np.array([end_id], tokenizer.kind).tobytes()
+            directions = _directions(max(tokenizer.full.get_vocab_size(), end_id + 1))
+            for batch in batches:
+                ids = [tokenizer.ids(text.as_py()) + end for text in batch.column("text")]
+                points = np.zeros((len(ids), DIMENSIONS))
+                for row, one in enumerate(ids):
+                    present = np.unique(np.frombuffer(one, tokenizer.kind))
+                    points[row] = directions[present].sum(axis=0) / np.sqrt(len(present))
+                cells = np.clip((points + 4) / 8 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
+                spread = batch.column("chance").to_numpy().view(np.uint64) >> np.uint64(64 - 62 + DIMENSIONS * BITS)
+                key = (hilbert_place(cells, BITS) << (62 - DIMENSIONS * BITS)) | spread.astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id"),
+                        pa.array(key),
+                        pa.array([len(one) // tokenizer.kind.itemsize for one in ids], pa.int64()),
+                        pa.array(ids, pa.binary()),
+                    ],
+                    ["id", "key", "count", "ids"],
+                )
 
     kind = texts.schema["id"].dataType.simpleString()
     # Copies share a point; chance spreads a large group over several ranges.
@@ -122,7 +122,8 @@ def pack_documents(
     if length & (length - 1):
         raise ValueError("length must be a power of two")
     path = tokenizer_path or default_tokenizer()
-    width = word_tokenizer(path).kind
+    with word_tokenizer(path) as tokenizer:
+        width = tokenizer.kind
     tokens = saved(_tokenised(rows_of(docs, id=id_column, text=text_column), path, end_id), "tokens")
     range_of, parts = range_number(tokens, "key")
     totals = tokens.groupBy(range_of("key").alias("part")).agg(F.sum("count").alias("ids")).orderBy("part").collect()

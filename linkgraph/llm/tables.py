@@ -47,11 +47,11 @@ def membership_map(keys: DataFrame) -> np.ndarray:
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        found = np.zeros(1 << MAP_BITS, bool)
+        found = np.zeros(1 << (MAP_BITS - 3), np.uint8)
         for batch in batches:
             for places in _places(batch.column(0).to_numpy().view(np.uint64)):
-                found[places] = True
-        return np.packbits(found)
+                np.bitwise_or.at(found, places >> 3, (128 >> (places & 7)).astype(np.uint8))
+        return found
 
     return sum_over_tasks(keys, mark, 1 << (MAP_BITS - 3), bits=True)
 

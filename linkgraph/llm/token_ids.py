@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,6 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 # Words kept by one Python worker, some 150 bytes each; then it starts anew.
 CACHED_WORDS = 500_000
+# Seconds that a worker keeps an unused tokenizer for its next task.
+IDLE_SECONDS = 3
 
 # Words that the tokenizer's own preparation would only put in lower case.
 _PLAIN = re.compile("([A-Za-zß-öø-ÿ]+)([.,!|]*)")
@@ -71,7 +75,24 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, data.split()))
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, loaded once per Python worker."""
-    return WordTokenizer(path)
+_idle: dict[str, tuple[WordTokenizer, threading.Timer]] = {}
+
+
+@contextmanager
+def word_tokenizer(path: str) -> Iterator[WordTokenizer]:
+    """The tokenizer of a file, with the words that earlier tasks of this worker met.
+
+    It is freed soon after its last use, so that a worker has its memory back for other jobs.
+    """
+    tokenizer, release = _idle.pop(path, (None, None))
+    if release:
+        release.cancel()
+    if tokenizer is None:
+        tokenizer = WordTokenizer(path)
+    try:
+        yield tokenizer
+    finally:
+        release = threading.Timer(IDLE_SECONDS, _idle.pop, (path, None))
+        release.daemon = True
+        _idle[path] = tokenizer, release
+        release.start()
