@@ -25,6 +25,8 @@ SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS = 4
 BITS = 9
+# Documents whose ids a task holds at once, beside the frame it reads.
+FRAME_ROWS = 1000
 
 
 def hilbert_place(points: np.ndarray, bits: int) -> np.ndarray:
@@ -62,6 +64,13 @@ def _directions(count: int) -> np.ndarray:
     return ((mixed(seeds) >> np.uint64(40)).astype(np.float32) / (1 << 23) - 1).reshape(count, DIMENSIONS) * np.sqrt(3)
 
 
+def _frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, FRAME_ROWS):
+            yield batch.slice(first, FRAME_ROWS)
+
+
 def _tokenised(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``id, key, count, ids``: ids as 2- or 4-byte numbers, key by the curve and then by chance."""
 
@@ -69,7 +78,7 @@ def _tokenised(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         with word_tokenizer(tokenizer_path) as tokenizer:
             end = np.array([end_id], tokenizer.kind).tobytes()
             directions = _directions(max(tokenizer.full.get_vocab_size(), end_id + 1))
-            for batch in batches:
+            for batch in _frames(batches):
                 ids = [tokenizer.ids(text.as_py()) + end for text in batch.column("text")]
                 points = np.zeros((len(ids), DIMENSIONS))
                 for row, one in enumerate(ids):
@@ -134,7 +143,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = None, 0
-        for batch in batches:
+        for batch in _frames(batches):
             rows = []
             for i, (own, count) in enumerate(zip(batch.column("part").to_pylist(), batch.column("count").to_pylist())):
                 if own != part:
