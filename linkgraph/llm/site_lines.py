@@ -1,7 +1,9 @@
 """Drop boilerplate lines: those on a large part of one site's pages.
 
 For every site the pages holding a line are counted and divided by the site's
-pages. Only 64-bit line hashes are exchanged for the counts. The boilerplate
+pages. Pages of one site with equal texts count as one page, or the lines of an
+often copied text would all look like boilerplate and no copy would keep them.
+Only 64-bit hashes of lines and texts are exchanged for the counts. The boilerplate
 lines of a site are few (their shares sum to at most the mean number of lines
 on a page), so they travel as one array per site to its pages, and each text is
 filtered in place, in its own order.
@@ -36,8 +38,10 @@ def boilerplate_lines(
     """Boilerplate per site: ``site, line_keys`` (hashes), for sites that have any."""
     rows = pages.select(F.col(f"`{site_column}`").alias("site"), F.col(f"`{text_column}`").alias("text"))
     keys = F.array_compact(F.array_distinct(F.transform(_lines(F.col("text")), _line_key)))
-    counts = rows.select("site", F.explode(keys).alias("key")).groupBy("site", "key").agg(F.count("*").alias("holding"))
-    totals = rows.groupBy("site").agg(F.count("*").alias("pages"))
+    text_key = F.xxhash64("text").alias("text_key")
+    texts = rows.select("site", text_key, keys.alias("keys")).distinct()
+    counts = texts.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("holding"))
+    totals = rows.select("site", text_key).distinct().groupBy("site").agg(F.count("*").alias("pages"))
     frequent = (
         counts.where(F.col("holding") >= min_pages)
         .withColumnRenamed("site", "line_site")
@@ -59,9 +63,10 @@ def drop_boilerplate_lines(
 
     All rows and columns stay; ``dropped_column`` (replaced if it exists) counts
     the lines taken out of each text. Lines compare without surrounding spaces,
-    and a line repeated on one page counts once for that page. Blank lines are
-    never boilerplate. Pages without a site form one site of their own; null
-    texts stay null and count as pages. An empty table stays empty.
+    and a line repeated on one page counts once for that page. Equal texts of a
+    site count as one page. Blank lines are never boilerplate. Pages without a
+    site form one site of their own; null texts stay null and count as one page.
+    An empty table stays empty.
     """
     boilerplate = saved(boilerplate_lines(pages, site_column, text_column, max_share, min_pages), "site-lines").select(
         F.col("site").alias("_site"), F.col("line_keys").alias("_keys")
