@@ -85,6 +85,18 @@ def test_quality_tells_held_out_junk_from_text(spark):
     assert judge_quality(docs.limit(0), spark.range(3)).collect() == []
 
 
+def test_quality_limit_of_a_rare_language(spark):
+    draw = random.Random(6)
+    common = "the river runs past old stone houses and small green fields where people walk".split()
+    rare = "žluťoučký kůň úpěl ďábelské ódy přes řeku šel".split()
+    rows = [(i, " ".join(draw.choices(common, k=30)), "en") for i in range(6000)]
+    rows += [(10_000 + i, " ".join(draw.choices(rare, k=30)), "cs") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 10200").select("doc_id")
+    judged = judge_quality(docs, trusted, max_trusted=400, quantile=0.9).where("doc_id >= 10200").collect()
+    assert len(judged) == 100 and sum(r["accepted"] for r in judged) >= 75
+
+
 def cheapest(given: list[int | None]) -> float:
     """Least repair cost by trying all role sequences."""
     best = math.inf
