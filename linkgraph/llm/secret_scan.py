@@ -3,7 +3,8 @@
 Three patterns find assigned credentials, access keys and long hexadecimal
 strings. Further strings are found by how badly a language-model vocabulary
 packs them: ordinary words and names take over two characters per token, random
-ones fewer. Known digests and identifiers look random too and are left out.
+ones fewer. A string counts as a whole if any stretch of it looks random. Known
+digests and identifiers look random too and are left out.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -25,14 +27,18 @@ ASSIGNED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 
-# Strings that the token test looks at: unbroken, with letters and digits.
-UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Strings that the token test looks at: unbroken, with letters, and with digits or letters of both cases.
+MIN_CHARS = 16
+UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_CHARS},}}")
 MAX_CHARS_PER_TOKEN = 2.0
-# Digests (MD5 to SHA-512), UUIDs and plain numbers joined by separators.
-KNOWN = re.compile(
+# Digests (MD5 to SHA-512) and UUIDs.
+DIGEST = (
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})"
 )
+# Digests, UUIDs and plain numbers joined by separators.
+KNOWN = re.compile(rf"(?:{DIGEST}|[0-9+/_=-]+)")
+KNOWN_PART = re.compile(rf"(?<![A-Za-z0-9]){DIGEST}(?![A-Za-z0-9])")
 
 # The split pattern that belongs to the vocabulary file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,17 +53,41 @@ def vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_mixed(found: str) -> bool:
+    """Whether a string has letters, and digits or letters of both cases."""
+    return found.lower() != found.upper() and (any(c.isdigit() for c in found) or found not in (found.lower(), found.upper()))
+
+
+def _looks_random(found: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string, or any stretch of MIN_CHARS in it, has few characters per token.
+
+    Words beside a random string, as in the path of a URL, would hide it in the
+    mean over the whole string. Stretches run from token to token and hold no
+    known digest or identifier.
+    """
+    if KNOWN.fullmatch(found) or not _is_mixed(found):
+        return False
+    if len(found) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(found)):
+        return True
+    for part in KNOWN_PART.split(found):
+        edges = [0, *accumulate(map(len, encoding.decode_tokens_bytes(encoding.encode_ordinary(part))))]
+        last = 0
+        for first, start in enumerate(edges):
+            while last < len(edges) and edges[last] - start < MIN_CHARS:
+                last += 1
+            if last == len(edges):
+                break
+            if edges[last] - start < MAX_CHARS_PER_TOKEN * (last - first) and _is_mixed(part[start : edges[last]]):
+                return True
+    return False
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then kind as in KINDS."""
     spans = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    for m in UNBROKEN.finditer(text):
-        found = m[0]
-        if KNOWN.fullmatch(found) or not (any(c.isdigit() for c in found) and any(c.isalpha() for c in found)):
-            continue
-        if len(found) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(found)):
-            spans.append(("random", *m.span()))
+    spans += [("random", *m.span()) for m in UNBROKEN.finditer(text) if _looks_random(m[0], encoding)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
