@@ -1,15 +1,33 @@
-"""Sum one fixed-size array per task over the cluster."""
+"""Arrays and row batches that pass between Spark and Python."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Numbers that travel as one row.
 ROW_VALUES = 1 << 14
+# Bytes of rows that a task hands to Python at once; one longer row travels alone.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the batches of the jobs run inside by bytes, as texts differ in length a thousandfold."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def _rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +68,8 @@ def sum_over_tasks(
         yield from _rows(totals)
 
     total = np.zeros(size, np.uint8 if bits else np.float64)
-    for row in rows.mapInArrow(split, schema).repartition("row").mapInArrow(add, schema).toLocalIterator():
-        values = np.frombuffer(row["data"], row["type"])
-        total[row["row"] * ROW_VALUES : row["row"] * ROW_VALUES + len(values)] = values
+    with small_batches(rows.sparkSession):
+        for row in rows.mapInArrow(split, schema).repartition("row").mapInArrow(add, schema).toLocalIterator():
+            values = np.frombuffer(row["data"], row["type"])
+            total[row["row"] * ROW_VALUES : row["row"] * ROW_VALUES + len(values)] = values
     return total

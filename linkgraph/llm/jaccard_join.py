@@ -44,10 +44,17 @@ MAX_CELL = 255
 CENTRE_GROWTH = 16
 
 
-def _sets(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(row, sorted distinct shingles) for each text of a batch."""
+def _sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text of a batch."""
     for words in word_blocks(batch.column("text")):
-        yield from enumerate(shingle_sets(words, length), words.first_row)
+        yield from shingle_sets(words, length)
+
+
+def _filled_sets(batches: Iterator[pa.RecordBatch], length: int, wanted: Broadcast) -> Iterator[list[np.ndarray]]:
+    """The shingle sets, batch by batch, of texts that may be the first of a wanted class."""
+    for batch in batches:
+        rows = batch.filter(pa.array(in_map(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
+        yield [shingles for shingles in _sets(rows, length) if len(shingles)]
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -59,13 +66,13 @@ def _places(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _commonness(texts: DataFrame, length: int) -> np.ndarray:
+def _commonness(texts: DataFrame, length: int, firsts: Broadcast) -> np.ndarray:
     """How far each counter of the fixed-size shingle count lies above the mean."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(1 << COUNTER_BITS, np.int32)
-        for batch in batches:
-            for _, shingles in _sets(batch, length):
+        for sets in _filled_sets(batches, length, firsts):
+            for shingles in sets:
                 totals[_places(shingles)] += 1
         return totals
 
@@ -88,7 +95,7 @@ def _class_members(texts: DataFrame, length: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, classes = [], []
-            for _, shingles in _sets(batch, length):
+            for shingles in _sets(batch, length):
                 sizes.append(len(shingles))
                 classes.append(_class_of(shingles))
             yield pa.RecordBatch.from_arrays(
@@ -96,23 +103,17 @@ def _class_members(texts: DataFrame, length: int) -> DataFrame:
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {kind}, n_shingles long, class long")
+    return texts.select("id", "text").mapInArrow(describe, f"id {kind}, n_shingles long, class long")
 
 
-def _shared_tokens(texts: DataFrame, length: int, percent: int, common: Broadcast) -> DataFrame:
+def _shared_tokens(texts: DataFrame, length: int, percent: int, firsts: Broadcast, common: Broadcast) -> DataFrame:
     """Prefix tokens of the first order that stand in more than one class."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            tokens, classes = [], []
-            for _, shingles in _sets(batch, length):
-                own = _class_of(shingles)
-                if len(shingles) and own not in seen:
-                    seen.add(own)
-                    tokens.append(_prefix(shingles, common.value, 0, percent))
-                    classes.append(np.full(len(tokens[-1]), own, np.int64))
-            if tokens:
+        for sets in _filled_sets(batches, length, firsts):
+            tokens = [_prefix(shingles, common.value, 0, percent) for shingles in sets]
+            classes = [np.full(len(prefix), _class_of(shingles), np.int64) for prefix, shingles in zip(tokens, sets)]
+            if sets:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(classes))], ["token", "class"]
                 )
@@ -121,18 +122,16 @@ def _shared_tokens(texts: DataFrame, length: int, percent: int, common: Broadcas
     return found.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
 
 
-def _candidates(texts: DataFrame, length: int, percent: int, common: Broadcast, shared: Broadcast) -> DataFrame:
+def _candidates(
+    texts: DataFrame, length: int, percent: int, firsts: Broadcast, common: Broadcast, shared: Broadcast
+) -> DataFrame:
     """Classes with shared prefix tokens, and what the filters need to know of them."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
+        for sets in _filled_sets(batches, length, firsts):
             rows = []
-            for _, shingles in _sets(batch, length):
+            for shingles in sets:
                 own = _class_of(shingles)
-                if own in seen or not len(shingles):
-                    continue
-                seen.add(own)
                 tokens = _prefix(shingles, common.value, 0, percent)
                 places = np.flatnonzero(in_map(shared.value, tokens))
                 if len(places):
@@ -185,21 +184,21 @@ def _may_link(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(screen, "a long, b long")
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+def _linked(texts: DataFrame, firsts: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    spark = texts.sparkSession
-    wanted = spark.sparkContext.broadcast(
-        membership_map(pairs.select("a").union(pairs.select("b")))
+    asked = pairs.select(F.col("a").alias("class")).union(pairs.select("b"))
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        membership_map(firsts.join(asked, "class", "left_semi").select("key"))
     )
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            for _, shingles in _sets(batch, length):
-                own = _class_of(shingles)
-                if own not in seen and in_map(wanted.value, np.array([own], np.int64).view(np.uint64))[0]:
-                    seen.add(own)
-                    yield pa.RecordBatch.from_pydict({"class": pa.array([own], pa.int64()), "shingles": [shingles.tobytes()]})
+        for sets in _filled_sets(batches, length, wanted):
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "class": pa.array([_class_of(shingles) for shingles in sets], pa.int64()),
+                    "shingles": pa.array([shingles.tobytes() for shingles in sets], pa.binary()),
+                }
+            )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,20 +210,24 @@ def _linked(texts: DataFrame, pairs: DataFrame, length: int, percent: int) -> Da
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = (
-        texts.mapInArrow(whole_sets, "class long, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
-    )
+    # A few classes may come from several texts; their pairs are verified more than once.
+    sets = texts.mapInArrow(whole_sets, "class long, shingles binary")
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("shingles_a"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("shingles_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long").distinct()
 
 
-def _class_links(texts: DataFrame, length: int, percent: int) -> DataFrame | None:
-    """Components of linked classes, ``node, root``; None without any link."""
+def _class_links(texts: DataFrame, firsts: DataFrame, length: int, percent: int) -> DataFrame | None:
+    """Components of linked classes, ``node, root``; None without any link.
+
+    ``firsts`` has the key of one text of each ``class``: only these are read from here on.
+    """
     sc = texts.sparkSession.sparkContext
-    common = sc.broadcast(_commonness(texts, length))
-    shared = sc.broadcast(membership_map(_shared_tokens(texts, length, percent, common)))
-    classes = saved(_candidates(texts, length, percent, common, shared).dropDuplicates(["class"]), "jaccard-classes")
+    every = sc.broadcast(membership_map(firsts.select("key")))
+    common = sc.broadcast(_commonness(texts, length, every))
+    shared = sc.broadcast(membership_map(_shared_tokens(texts, length, percent, every, common)))
+    found = _candidates(texts, length, percent, every, common, shared)
+    classes = saved(found.dropDuplicates(["class"]), "jaccard-classes")
     # The more shared tokens a class has, the more typical it is of its group: centres come first.
     members = classes.select(
         F.struct((-F.size("tokens")).alias("rarity"), "class").alias("rank"), "class", "n", F.col("class").alias("root"),
@@ -258,7 +261,7 @@ def _class_links(texts: DataFrame, length: int, percent: int) -> DataFrame | Non
         pairs = met.select(F.explode(apart).alias("centre"), "class").select(F.col("centre.rank.class").alias("a"), F.col("class").alias("b"))
         pairs = saved(_may_link(pairs.distinct(), classes, percent), "jaccard-pairs")
         if not pairs.isEmpty():
-            links = saved(_linked(texts, pairs, length, percent), "jaccard-links")
+            links = saved(_linked(texts, firsts, pairs, length, percent), "jaccard-links")
             edges = links if edges is None else edges.union(links)
             if not links.isEmpty():
                 components = saved(connected_components(edges), "jaccard-components")
@@ -287,8 +290,10 @@ def near_duplicates(
     texts = rows_of(docs, id=id_column, text=text_column)
     members = saved(_class_members(texts, shingle), "jaccard-documents")
     filled = members.where("n_shingles > 0")
-    classes = filled.groupBy("class").agg(F.min("id").alias("first"))
-    components = _class_links(texts, shingle, percent)
+    classes = saved(filled.groupBy("class").agg(F.min("id").alias("first")), "jaccard-firsts")
+    components = _class_links(
+        texts.withColumn("key", F.xxhash64("id")), classes.select("class", F.xxhash64("first").alias("key")), shingle, percent
+    )
     if components is not None:
         linked = classes.join(components.withColumnRenamed("node", "class"), "class")
         least = linked.groupBy("root").agg(F.min("first").alias("least"))
@@ -296,5 +301,7 @@ def near_duplicates(
             classes.join(linked.join(least, "root").select("class", "least"), "class", "left")
             .select("class", F.coalesce("least", "first").alias("first"))
         )
+    # Read from files, so that a class with many copies can be split between tasks.
+    classes = saved(classes, "jaccard-groups")
     found = filled.join(classes, "class").select("id", "n_shingles", F.col("first").alias("component_id"))
     return found.union(members.where("n_shingles = 0").select("id", "n_shingles", "id")).withColumnRenamed("id", id_column)

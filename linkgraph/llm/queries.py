@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,27 +109,22 @@ def is_contaminated() -> Column:
     return F.expr(f"overlap.n_hit > 0 and {CONTAMINATED_PART} * overlap.n_hit >= overlap.n_words")
 
 
-def _edited(batch: pa.RecordBatch, following: pa.RecordBatch) -> pa.RecordBatch:
-    """Fingerprints of texts whose last quarter is replaced by the start of the next text."""
-    texts = [text or "" for text in batch.column("text").to_pylist()]
+def _edited(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Fingerprints of all texts but the last, as they are and with the last quarter replaced by the start of the next."""
+    texts = [text or "" for text in rows.column("text").to_pylist()]
     edited = []
-    for text, after in zip(texts, following.column("text").to_pylist()):
+    for text, after in zip(texts, texts[1:]):
         tail = len(text) // 4
-        edited.append(text[: len(text) - tail] + (after or "")[:tail])
-    own, new, after = (
-        np.frombuffer(bytes.fromhex("".join(column)), np.uint8).reshape(-1, simhash.BITS // 8)
-        for column in (
-            batch.column("fingerprint").to_pylist(),
-            simhash.as_text(simhash.fingerprints(pa.array(edited, pa.string()))),
-            following.column("fingerprint").to_pylist(),
-        )
-    )
+        edited.append(text[: len(text) - tail] + after[:tail])
+    all_prints = simhash.fingerprints(rows.column("text"))
+    own, after = all_prints[:-1], all_prints[1:]
+    new = simhash.fingerprints(pa.array(edited, pa.string()))
     return pa.RecordBatch.from_pydict(
         {
-            "doc_id": batch.column("doc_id"),
-            "n_chars": pa.array([len(text) for text in texts], pa.int64()),
+            "doc_id": rows.column("id").slice(0, len(edited)),
+            "n_chars": pa.array([len(text) for text in texts[:-1]], pa.int64()),
             "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
-            "fingerprint": batch.column("fingerprint"),
+            "fingerprint": simhash.as_text(own),
             "edited_fingerprint": simhash.as_text(new),
             "near_edited": simhash.likeness(own, new),
             "near_next": simhash.likeness(own, after),
@@ -145,11 +139,9 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     document's. ``n_near`` counts the other documents within the search radius
     for documents whose id is a multiple of 20, and is null for the rest.
     """
-    docs = simhash.add_fingerprints(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     found = saved(
         next_text.map_with_next(
-            docs,
-            "doc_id",
+            _table(spark, sf_dir, "documents"),
             _edited,
             "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
             "near_edited double, near_next double",
@@ -166,7 +158,8 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("fingerprint")
         .agg((F.sum("held") - 1).alias("n_near"))
     )
-    return found.join(near, "fingerprint", "left").select(
+    # Read from files, so that the rows of a fingerprint with many copies can be split between tasks.
+    return found.join(saved(near, "near-counts"), "fingerprint", "left").select(
         *found.columns, F.when(F.col("doc_id") % 20 == 0, F.col("n_near")).alias("n_near")
     )
 

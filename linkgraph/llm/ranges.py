@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,14 @@ def range_number(rows: DataFrame, column: str) -> tuple[Callable[[Column], Colum
     """
     parts = shuffle_partitions(rows.sparkSession)
     quantiles = rows.approxQuantile(column, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    splits = np.unique(quantiles or [0.0])
+    splits = sorted(set(quantiles or [0.0]))
+    table = F.array(*map(F.lit, splits))
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(splits).bit_length()))))
 
-    def number(values: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splits, values.to_numpy(), "right"))
+    def number(value: Column) -> Column:
+        # Binary search for how many splits are not above the value; past the end, get() is null.
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= value, at + step).otherwise(at)
+        )
 
-    return F.pandas_udf(number, "int"), len(splits) + 1
+    return number, len(splits) + 1

@@ -25,6 +25,18 @@ from linkgraph.llm.words import mixed, shingle_counts, word_blocks
 BITS = 128
 TERM_WORDS = 3
 RADIUS = 5
+# Terms whose votes are laid out at once, so that a very long text needs no more memory.
+VOTING_TERMS = 1 << 13
+
+
+def _majority(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The bits for which more than half of the weight votes, as bytes."""
+    total = np.zeros(BITS)
+    for start in range(0, len(terms), VOTING_TERMS):
+        some = terms[start : start + VOTING_TERMS]
+        hashes = np.stack([some, mixed(some ^ np.uint64(0x5851F42D4C957F2D))], axis=1)
+        total += weights[start : start + VOTING_TERMS] @ np.unpackbits(hashes.view(np.uint8), axis=1).astype(np.float32)
+    return np.packbits(total > weights.sum(dtype=np.float64) / 2)
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -33,10 +45,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     for words in word_blocks(texts):
         for row, (terms, counts) in enumerate(shingle_counts(words, TERM_WORDS), words.first_row):
             if len(terms):
-                hashes = np.stack([terms, mixed(terms ^ np.uint64(0x5851F42D4C957F2D))], axis=1)
-                votes = np.unpackbits(hashes.view(np.uint8), axis=1).astype(np.float32)
-                weights = 1 + np.log(counts.astype(np.float32))
-                found[row] = np.packbits(weights @ votes > weights.sum() / 2)
+                found[row] = _majority(terms, 1 + np.log(counts.astype(np.float32)))
     return found
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.llm.arrays import sum_over_tasks
+from linkgraph.llm.arrays import small_batches, sum_over_tasks
 from linkgraph.llm.words import mixed
 from linkgraph.settings import scratch_path
 
@@ -23,10 +23,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     The copy survives lost executors, cuts the plan's lineage and lets Spark see
-    the table's true size when it chooses joins.
+    the table's true size when it chooses joins. Rows go through Python in
+    small batches meanwhile.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

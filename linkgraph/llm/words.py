@@ -81,10 +81,33 @@ def word_blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterator
     while row < rows:
         last = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, row + 1), rows)
-        yield _words(row, offsets[row : last + 1] - offsets[row], data[offsets[row] : offsets[last]], word_bytes)
+        block = data[offsets[row] : offsets[last]]
+        if len(block) > 2 * BLOCK_BYTES:
+            yield _long_row(row, block, word_bytes)
+        else:
+            yield _words(row, offsets[row : last + 1] - offsets[row], block, word_bytes)
         row = last
 
 
+def _long_row(row: int, data: np.ndarray, word_bytes: np.ndarray) -> Words:
+    """The words of one very long text, found block by block; blocks end between words."""
+    found, at = [], 0
+    while at < len(data):
+        end = at + BLOCK_BYTES
+        while end < len(data):
+            gaps = np.flatnonzero(~word_bytes[data[end : end + BLOCK_BYTES]])
+            if len(gaps):
+                end += int(gaps[0])
+                break
+            end += BLOCK_BYTES
+        end = min(end, len(data))
+        part = _words(row, np.array([0, end - at]), data[at:end], word_bytes)
+        found.append((part.hashes, part.starts + at, part.ends + at))
+        at = end
+    hashes, starts, ends = (np.concatenate(columns) for columns in zip(*found))
+    return Words(row, hashes, np.array([0, len(hashes)]), starts, ends, data)
+
+
 def _words(first_row: int, offsets: np.ndarray, data: np.ndarray, word_bytes: np.ndarray) -> Words:
     size = len(data)
     inside = np.zeros(size + 1, bool)
