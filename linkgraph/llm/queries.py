@@ -2,7 +2,8 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
 ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and
-``conversations`` (conv_id, turn, role, text) as Parquet. The jobs apply the
+``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding)
+as Parquet. The jobs apply the
 package's operators to the whole tables and reduce bulky results, such as texts
 and token ids, to digests.
 """
@@ -27,6 +28,7 @@ from linkgraph.llm import (
     shard_hash,
     simhash,
     site_lines,
+    top_matches,
 )
 from linkgraph.llm.tables import saved
 
@@ -191,3 +193,8 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every turn with its repaired role and its part of the rendered conversation."""
     return chat_roles.repair_conversations(_table(spark, sf_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ten best matches of every hundredth vector among all others."""
+    return top_matches.top_matches(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from linkgraph.settings import shuffle_partitions
 
 
-def range_number(rows: DataFrame, column: str) -> tuple[Callable[[Column], Column], int]:
+def range_number(rows: DataFrame, column: str, parts: int | None = None) -> tuple[Callable[[Column], Column], int]:
     """A function that numbers a value's range, ascending, and how many ranges there may be.
 
-    The ranges hold about as many rows each, one per shuffle partition, by
-    approximate quantiles of the column. Equal values share a range. Unlike
+    The ranges hold about as many rows each, one per shuffle partition unless
+    ``parts`` is given, by approximate quantiles of the column. Equal values share a range. Unlike
     Spark's own range partitioning the ranges are fixed once, so that totals
     taken per range stay true when the rows are read again.
     """
-    parts = shuffle_partitions(rows.sparkSession)
+    parts = parts or shuffle_partitions(rows.sparkSession)
     quantiles = rows.approxQuantile(column, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
     splits = sorted(set(quantiles or [0.0]))
     table = F.array(*map(F.lit, splits))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.tables import in_map, membership_map
 from linkgraph.llm.words import mixed, shingle_counts, word_blocks
 
 BITS = 128
@@ -104,28 +105,40 @@ def within_radius(queries: DataFrame, documents: DataFrame, radius: int = RADIUS
     choices = list(combinations(range(len(blocks)), 2))
 
     def tables(rows: DataFrame, name: str) -> DataFrame:
-        halves = rows.where("fingerprint is not null").select("fingerprint").distinct().select("fingerprint", *_halves("fingerprint"))
+        halves = rows.where("fingerprint is not null").select("fingerprint").distinct().select(*_halves("fingerprint"))
         keys = F.array(
             *(
                 F.struct(
                     F.lit(number).alias("choice"),
-                    F.expr(block("high", "low", *blocks[i])).alias("one"),
-                    F.expr(block("high", "low", *blocks[j])).alias("two"),
+                    F.xxhash64(F.lit(number), F.expr(block("high", "low", *blocks[i])), F.expr(block("high", "low", *blocks[j]))).alias("key"),
                 )
                 for number, (i, j) in enumerate(choices)
             )
         )
-        return halves.select(F.col("fingerprint").alias(name), F.col("high").alias(f"{name}_high"), F.col("low").alias(f"{name}_low"), F.inline(keys))
+        return halves.select(F.inline(keys), F.col("high").alias(f"{name}_high"), F.col("low").alias(f"{name}_low"))
 
-    met = tables(queries, "query").join(tables(documents, "found"), ["choice", "one", "two"])
+    asked = tables(queries, "query")
+    wanted = queries.sparkSession.sparkContext.broadcast(membership_map(asked.select("key")))
+
+    def may_meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_map(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
+
+    # Rows of the tables that no query can meet are left out before the exchange.
+    held = tables(documents, "found")
+    met = asked.join(held.mapInArrow(may_meet, held.schema), ["choice", "key"])
     agree = [
         f"{block('(query_high ^ found_high)', '(query_low ^ found_low)', start, end)} = 0" for start, end in blocks
     ]
     first_choice = F.expr("case " + " ".join(f"when {agree[i]} and {agree[j]} then {n}" for n, (i, j) in enumerate(choices)) + " end")
     distance = F.expr("bit_count(query_high ^ found_high) + bit_count(query_low ^ found_low)")
+    text = [
+        F.lower(F.concat(*(F.lpad(F.hex(f"{name}_{half}"), 16, "0") for half in ("high", "low")))).alias(name)
+        for name in ("query", "found")
+    ]
     return (
         met.withColumn("distance", distance)
         .where((F.col("distance") > 0) & (F.col("distance") <= radius))
         .where(F.col("choice") == first_choice)
-        .select("query", "found", "distance")
+        .select(*text, "distance")
     )
