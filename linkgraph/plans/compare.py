@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.plans import crawl, dump
+from linkgraph.settings import written_table
 
 
 def compare_extractions(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,3 +37,16 @@ def compare_extractions(spark: SparkSession, tables: str) -> DataFrame:
             for n in ("dump_links", "crawl_links", "common_targets", "only_dump", "only_crawl")
         ],
     )
+
+
+def rank_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """``page, dump_score, crawl_score, ratio`` of every title declared in either extraction.
+
+    Scores are those after the last round of each graph by itself, null where the
+    title isn't declared; the ratio is crawl to dump.
+    """
+    scores = [
+        written_table(job(spark, tables).select("page", F.col("score").alias(name)), name)
+        for job, name in ((dump.scores, "dump_score"), (crawl.scores, "crawl_score"))
+    ]
+    return scores[0].join(scores[1], on="page", how="full").withColumn("ratio", F.col("crawl_score") / F.col("dump_score"))

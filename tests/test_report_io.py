@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.text import _java_text
 from linkgraph.operators.report import full_ranking, rank_report
+from linkgraph.plans import compare, crawl, dump
 from linkgraph.plans.runs import run_rank_job
 from linkgraph.sources.text import read_rank_state, write_numbered_ranking, write_rank_state, write_ranking
 
@@ -137,3 +138,13 @@ def test_command_line_runs_the_whole_job(spark, tmp_path):
     assert main([str(folder), out]) == 0
     assert text_of(os.path.join(out, "num_nodes")) == "2\n"
     assert main([str(folder)]) == 2
+
+
+def test_rank_changes_join_both_rankings(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    ours, theirs = ({r["page"]: r["score"] for r in job(spark, tables).collect()} for job in (dump.scores, crawl.scores))
+    found = compare.rank_changes(spark, tables).collect()
+    assert len(found) == len(ours.keys() | theirs.keys())
+    for page, before, after, ratio in found:
+        assert before == pytest.approx(ours.get(page)) and after == pytest.approx(theirs.get(page))
+        assert ratio == (after / before if page in ours and page in theirs else None)
