@@ -135,7 +135,7 @@ def pack_documents(
         width = tokenizer.kind
     tokens = saved(_tokenised(rows_of(docs, id=id_column, text=text_column), path, end_id), "tokens")
     range_of, parts = range_number(tokens, "key")
-    totals = tokens.groupBy(range_of("key").alias("part")).agg(F.sum("count").alias("ids")).orderBy("part").collect()
+    totals = tokens.groupBy(range_of(F.col("key")).alias("part")).agg(F.sum("count").alias("ids")).orderBy("part").collect()
     ends = np.cumsum([row["ids"] for row in totals], dtype=np.int64)
     begins = {row["part"]: int(end) - row["ids"] for row, end in zip(totals, ends)}
     total = int(ends[-1]) if len(ends) else 0
@@ -165,7 +165,7 @@ def pack_documents(
             ) if rows else batch.slice(0, 0)
 
     kind = tokens.schema["id"].dataType.simpleString()
-    ordered = tokens.withColumn("part", range_of("key")).repartition(parts, "part").sortWithinPartitions("part", "key", "id")
+    ordered = tokens.withColumn("part", range_of(F.col("key"))).repartition(parts, "part").sortWithinPartitions("part", "key", "id")
     return ordered.mapInArrow(
         cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     ).withColumnRenamed("id", id_column)
