@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -30,6 +32,18 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def free_memory() -> None:
+    """Give a worker's unused memory back to the system, where it can.
+
+    Workers wait for further tasks, and would keep what their largest one took.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for row, values in totals.items():
         if values.any():
@@ -54,6 +68,8 @@ def sum_over_tasks(
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = of_task(batches)
         yield from _rows({i: total[start : start + ROW_VALUES] for i, start in enumerate(range(0, size, ROW_VALUES))})
+        del total
+        free_memory()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgraph.llm.arrays import sum_over_tasks
+from linkgraph.llm.arrays import free_memory, sum_over_tasks
 from linkgraph.llm.components import connected_components
 from linkgraph.llm.tables import in_map, membership_map, rows_of, saved
 from linkgraph.llm.words import mixed, shingle_sets, word_blocks
@@ -55,6 +55,7 @@ def _filled_sets(batches: Iterator[pa.RecordBatch], length: int, wanted: Broadca
     for batch in batches:
         rows = batch.filter(pa.array(in_map(wanted.value, batch.column("key").to_numpy().view(np.uint64))))
         yield [shingles for shingles in _sets(rows, length) if len(shingles)]
+    free_memory()
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -101,6 +102,7 @@ def _class_members(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())], ["id", "n_shingles", "class"]
             )
+        free_memory()
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "text").mapInArrow(describe, f"id {kind}, n_shingles long, class long")

@@ -12,6 +12,8 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from linkgraph.llm.arrays import free_memory
+
 # Words kept by one Python worker, some 150 bytes each; then it starts anew.
 CACHED_WORDS = 500_000
 # Seconds that a worker keeps an unused tokenizer for its next task.
@@ -25,6 +27,7 @@ def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+
 # A full stop or comma between a letter and white space, which is a token of its own.
 _SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
 
@@ -78,6 +81,11 @@ class WordTokenizer(dict):
 _idle: dict[str, tuple[WordTokenizer, threading.Timer]] = {}
 
 
+def _free(path: str) -> None:
+    _idle.pop(path, None)
+    free_memory()
+
+
 @contextmanager
 def word_tokenizer(path: str) -> Iterator[WordTokenizer]:
     """The tokenizer of a file, with the words that earlier tasks of this worker met.
@@ -92,7 +100,7 @@ def word_tokenizer(path: str) -> Iterator[WordTokenizer]:
     try:
         yield tokenizer
     finally:
-        release = threading.Timer(IDLE_SECONDS, _idle.pop, (path, None))
+        release = threading.Timer(IDLE_SECONDS, _free, (path,))
         release.daemon = True
         _idle[path] = tokenizer, release
         release.start()
