@@ -7,12 +7,17 @@ identical rows and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINK_COLUMNS = ("link_id", "src", "dst", "pos", "seen_at")
 
 
+def utc_hour(ts: str = "seen_at") -> Column:
+    """The start of the UTC hour holding a timestamp, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
 def valid_titles(page_titles: DataFrame) -> DataFrame:
     """Declaration rows whose title is neither null nor empty."""
     return page_titles.where(F.col("title").isNotNull() & (F.col("title") != F.lit("")))
@@ -90,13 +95,16 @@ def late_pages(page_links: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def kept_links(occurrences: DataFrame, pages: DataFrame) -> DataFrame:
-    """Occurrences with a non-null target whose source and target are both declared."""
+    """Occurrences with a non-null target whose source and target are both declared.
+
+    Targets come first: Spark splits a hub's part in the first of the two joins only.
+    """
     src_ok = pages.select(F.col("page").alias("src"))
     dst_ok = pages.select(F.col("page").alias("dst"))
     return (
         occurrences.where(F.col("dst").isNotNull())
-        .join(src_ok, on="src", how="left_semi")
         .join(dst_ok, on="dst", how="left_semi")
+        .join(src_ok, on="src", how="left_semi")
     )
 
 

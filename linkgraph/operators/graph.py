@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions.text import empty_strings, tokens
 from linkgraph.operators.report import number_rows
+from linkgraph.settings import written_table
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def backlink_pieces(edges: DataFrame, pages: DataFrame, size: int = 1000) -> Dat
 
 def clean_graph(adjacency: DataFrame) -> DataFrame:
     """A closed graph: one row per declared page, every remaining link targets a declared page."""
-    pages = declared_pages(adjacency)
+    pages = written_table(declared_pages(adjacency), "declared-pages")
     kept = drop_red_links(explode_links(adjacency), pages)
     return build_adjacency(kept, pages)
 

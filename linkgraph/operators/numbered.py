@@ -28,12 +28,11 @@ def numbered_graph(edges: DataFrame, pages: DataFrame) -> NumberedGraph:
     """Number the declared ``pages`` and fold the links ``src, dst`` between two of them to one row a pair.
 
     Links with a null or undeclared end find no number and go. The join on the
-    target comes last and both its sides are read or exchanged for it, so Spark
-    can split the part that holds a hub.
+    target comes first, where Spark can split the part that holds a hub.
     """
     ids = written_table(number_rows(pages.select("page").orderBy("page"), "id").select("id", "page"), "page-numbers")
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
-    for end in ("src", "dst"):
+    for end in ("dst", "src"):
         links = links.join(ids.select(F.col("page").alias(end), F.col("id").alias(f"{end}_id")), on=end).drop(end)
     links = links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "times")
     return NumberedGraph(ids, written_table(links, "numbered-links"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +23,46 @@ from linkgraph.settings import written_table
 
 @dataclass
 class LinkGraph:
-    """A graph with its declared pages, raw and kept occurrences and its N."""
+    """A graph with its declared pages, raw and kept occurrences and its N.
+
+    The page table and the kept occurrences are written when a job first asks
+    for them, and read from there by everything that follows.
+    """
 
-    pages: DataFrame  # page
     edges: DataFrame  # src, dst (+ line_id, pos for the dump)
-    kept: DataFrame  # src, dst: occurrences whose endpoints are both pages
     count: DataFrame  # num_nodes
+    declarations: DataFrame  # page (+ lines: declaring lines per page)
+    keep: Callable[[DataFrame, DataFrame], DataFrame]  # the edges between two of the pages
     adjacency: DataFrame | None = None  # line_id, page, links (dump only)
-    declared: DataFrame | None = None  # page, lines: declaring lines per page
+
+    @cached_property
+    def declared(self) -> DataFrame:
+        """The declarations, one row per page."""
+        return written_table(self.declarations, "declared-pages")
+
+    @property
+    def pages(self) -> DataFrame:
+        """``page``"""
+        return self.declared.select("page")
+
+    @property
+    def between_pages(self) -> DataFrame:
+        """The occurrences whose ends are both pages, as a plan."""
+        return self.keep(self.edges, self.pages)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """The same as a written table.
+
+        The join with the pages then ends in files. If counts per target followed
+        it directly they would take over its partitions, and Spark could not
+        split the one that holds a hub.
+        """
+        return written_table(self.between_pages, "kept-links")
 
     def rank_graph(self) -> RankGraph:
-        """The prepared graph; its vertices carry ``lines`` when the declarations are known."""
-        pages = self.declared if self.declared is not None else self.pages
-        return prepare_rank_graph(self.kept.select("src", "dst"), pages)
+        """The prepared graph; its vertices carry ``lines`` when the declarations have them."""
+        return prepare_rank_graph(self.between_pages.select("src", "dst"), self.declared)
 
 
 def dump_graph(lines: DataFrame) -> LinkGraph:
@@ -44,21 +73,14 @@ def dump_graph(lines: DataFrame) -> LinkGraph:
     if "line_id" in lines.columns:
         lines = distinct_lines(lines.select("line_id", "value"))
     adjacency = parse_adjacency(lines)
-    declared = written_table(declarations(adjacency), "declared-pages")
-    pages = declared.select("page")
-    edges = explode_links(adjacency)
-    kept = drop_red_links(edges, pages)
     count = adjacency.agg(F.count(F.lit(1)).cast("long").alias("num_nodes"))
-    return LinkGraph(pages=pages, edges=edges, kept=kept, count=count, adjacency=adjacency, declared=declared)
+    return LinkGraph(explode_links(adjacency), count, declarations(adjacency), drop_red_links, adjacency)
 
 
 def crawl_graph(page_titles: DataFrame, page_links: DataFrame) -> LinkGraph:
     """The structured crawl as a graph: declared titles and one occurrence per link_id."""
-    declared = written_table(title_declarations(page_titles), "declared-titles")
-    pages = declared.select("page")
     occurrences = link_occurrences(page_links.select("link_id", "src", "dst"))
-    kept = kept_links(occurrences, pages)
-    return LinkGraph(pages=pages, edges=occurrences, kept=kept, count=crawl_page_count(page_titles), declared=declared)
+    return LinkGraph(occurrences, crawl_page_count(page_titles), title_declarations(page_titles), kept_links)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

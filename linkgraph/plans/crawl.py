@@ -13,6 +13,7 @@ from linkgraph.operators.crawl import (
     late_pages,
     link_occurrences,
     red_links,
+    utc_hour,
 )
 from linkgraph.operators.graph import backlink_pieces, backlinks, build_adjacency, in_degree, kept_out_degree
 from linkgraph.operators.rank import iterate_ranks
@@ -111,11 +112,6 @@ def hourly_links(spark: SparkSession, tables: str) -> DataFrame:
     return hourly_counts(occ)
 
 
-def utc_hour(ts: str = "seen_at"):
-    """The start of the UTC hour holding a timestamp, independent of the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
-
-
 def hourly_counts(occurrences: DataFrame) -> DataFrame:
     per_src = occurrences.groupBy(utc_hour().alias("hour"), "src").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("dst").isNull(), 1).otherwise(0)).alias("nulls")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators.crawl import late_pages
 from linkgraph.operators.graph import backlink_pieces, drop_red_links, in_degree
 from linkgraph.plans import state
+from linkgraph.plans.common import crawl_graph
 from linkgraph.settings import written_table
 from linkgraph.sources.text import read_adjacency
 
@@ -45,6 +46,14 @@ def test_hub_target_is_split_in_the_red_link_join(spark):
         assert kept.count() == 20000 + 1500
         kept.collect()
         assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+        numbered = edges.withColumn("link_id", F.monotonically_increasing_id())
+        graph = crawl_graph(spark.range(40000).select(name.alias("title")), numbered)
+        joined = graph.between_pages
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        # What follows reads the written links, so it can't take over the join's partitions.
+        assert "Join" not in graph.kept._jdf.queryExecution().optimizedPlan().toString()
+        assert graph.kept.count() == 40000
         degrees = in_degree(edges, pages)
         # The pages come in after both counts.
         text = degrees._jdf.queryExecution().optimizedPlan().toString()
