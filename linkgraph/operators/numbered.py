@@ -27,8 +27,7 @@ class NumberedGraph:
 def numbered_graph(edges: DataFrame, pages: DataFrame) -> NumberedGraph:
     """Number the declared ``pages`` and fold the links ``src, dst`` between two of them to one row a pair.
 
-    Links with a null or undeclared end find no number and go. The join on the
-    target comes first, where Spark can split the part that holds a hub.
+    Links with a null or undeclared end find no number and go.
     """
     ids = written_table(number_rows(pages.select("page").orderBy("page"), "id").select("id", "page"), "page-numbers")
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))

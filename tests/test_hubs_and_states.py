@@ -33,6 +33,8 @@ def test_hub_target_is_split_in_the_red_link_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        # A part is split between the tasks that wrote it; merged into one, so few rows can't be.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
