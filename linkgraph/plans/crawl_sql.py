@@ -63,6 +63,14 @@ HOURLY_LINKS_SQL = _with(
     "FROM occ GROUP BY 1"
 )
 
+RISING_TARGETS_SQL = _with(
+    "SELECT t.target, t.day, t.links, coalesce(b.links, 0)::BIGINT AS links_before FROM days t "
+    "LEFT JOIN days b ON b.target = t.target AND b.day = t.day - 1 "
+    "WHERE t.links >= 10 AND t.links > 3 * coalesce(b.links, 0)",
+    extra="days AS (SELECT dst AS target, seen_at::TIMESTAMP::DATE AS day, count(*)::BIGINT AS links "
+    "FROM occ WHERE dst IS NOT NULL GROUP BY 1, 2)",
+)
+
 DEDUPE_LINKS_SQL = _with("SELECT link_id, src, dst, pos, seen_at FROM occ")
 
 VALIDATE_LINKS_SQL = _with(

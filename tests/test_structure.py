@@ -7,10 +7,11 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkgraph.operators import neighbours, reach
+from linkgraph.operators import neighbours, reach, readers
 from linkgraph.operators.numbered import numbered_graph
 
 
@@ -151,6 +152,39 @@ def test_hubs_and_authorities(graphs):
         assert values == pytest.approx((hub[p], authority[p]), rel=1e-9, abs=1e-15)
 
 
+def test_reading_lists(graphs):
+    graph, plain = graphs
+    names = sorted(plain.pages)
+    place = {p: i for i, p in enumerate(names)}
+    share, damping = np.zeros((len(names), len(names))), readers.DAMPING
+    for a, b in plain.links:
+        share[place[b], place[a]] += 1
+    share /= np.maximum(share.sum(axis=0), 1)
+    exact = np.linalg.inv(np.eye(len(names)) - damping * share) * (1 - damping)
+    starts = graph.pages.where(F.col("page").startswith("Portal:"))
+    found = graph.titled(graph.titled(readers.reading_lists(graph, starts, 5)), "start", "portal").collect()
+    for start in (p for p in names if p.startswith("Portal:")):
+        listed = sorted((r["position"], r["page"], r["score"]) for r in found if r["portal"] == start)
+        scores = {p: exact[place[p], place[start]] for p in names if p != start}
+        assert [position for position, *_ in listed] == list(range(1, min(5, sum(s > 0 for s in scores.values())) + 1))
+        for _, page, score in listed:
+            assert score == pytest.approx(scores[page], abs=0.001)
+        left = [s for p, s in scores.items() if p not in {page for _, page, _ in listed}]
+        assert not listed or max(left) <= listed[-1][2] + 0.001
+
+
+def test_small_masses_keep_their_expected_value(graphs):
+    graph, _ = graphs
+    starts = graph.pages.where("id < 20")
+    fine = {(r["start"], r["id"]): r["score"] for r in readers.reader_scores(graph, starts, unfinished=0.2).collect()}
+    coarse = {(r["start"], r["id"]): r["score"] for r in readers.reader_scores(graph, starts, grain=1e-3, unfinished=0.2).collect()}
+    errors = [coarse.get(key, 0) - score for key, score in fine.items()]
+    assert len(coarse) <= len(fine) and set(coarse) <= set(fine)
+    for (key, score), error in zip(fine.items(), errors):
+        assert abs(error) <= 6 * (7 * 1e-3 * score) ** 0.5 + 1e-3, key
+    assert abs(np.mean(errors)) < 1e-3
+
+
 def test_long_chain_takes_few_rounds(spark, monkeypatch):
     written = []
     monkeypatch.setattr(reach, "written_table", lambda df, name, write=reach.written_table: written.append(name) or write(df, name))
