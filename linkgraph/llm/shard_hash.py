@@ -9,11 +9,17 @@ takes 1/(n+1) of the keys while no key moves between the old ones.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups per shard within which rows are numbered, so that no task sorts a whole shard.
-NUMBERING_GROUPS = 64
+from linkgraph.settings import written_table
+
+# Rows are numbered in groups, so that no task sorts a whole shard: so many per shard
+# at least, and more as the table grows.
+LEAST_GROUPS = 64
+ROWS_PER_GROUP = 4_000_000
 
 
 def jump_shard(key: Column, shards: int) -> Column:
@@ -47,24 +53,32 @@ def number_slots(rows: DataFrame, key_column: str, shard_column: str = "shard",
 
     Rows are counted per shard and hashed group of keys; a row's slot is the
     number of rows in its shard's earlier groups plus its place in its group.
-    Equal keys get neighbouring slots in no stated order.
+    Equal keys get neighbouring slots in no stated order. All columns stay; one
+    named like the slot column is replaced. An empty table stays empty.
     """
+    groups = max(LEAST_GROUPS, ceil(rows.count() / ROWS_PER_GROUP))
     key = F.col(f"`{key_column}`")
-    group = F.pmod(F.xxhash64(key), F.lit(NUMBERING_GROUPS)).cast("int")
-    grouped = rows.withColumn("_group", group)
-    earlier = Window.partitionBy(shard_column).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        grouped.groupBy(shard_column, "_group")
-        .agg(F.count("*").alias("_rows"))
-        .select(shard_column, "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    # The row travels as one value, so that none of its columns can clash.
+    grouped = rows.select(
+        F.col(f"`{shard_column}`").alias("shard"),
+        F.pmod(F.xxhash64(key), F.lit(groups)).cast("int").alias("group"),
+        key.alias("key"),
+        F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row"),
+    )
+    earlier = Window.partitionBy("shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    counts = grouped.groupBy("shard", "group").agg(F.count("*").alias("rows"))
+    before = F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")
+    # One short row per shard and group.
+    offsets = written_table(
+        counts.select(F.col("shard").alias("at_shard"), F.col("group").alias("at_group"), before), "slot-offsets"
     )
-    place = F.row_number().over(Window.partitionBy(shard_column, "_group").orderBy(key))
-    # One row per shard and group: small by construction.
+    place = F.row_number().over(Window.partitionBy("shard", "group").orderBy("key"))
+    same = F.col("shard").eqNullSafe(F.col("at_shard")) & (F.col("group") == F.col("at_group"))
+    kept = [F.col("row").getField(name).alias(name) for name in rows.columns if name.lower() != slot_column.lower()]
     return (
-        grouped.withColumn("_place", place)
-        .join(F.broadcast(offsets), [shard_column, "_group"])
-        .withColumn(slot_column, (F.col("_before") + F.col("_place") - 1).cast("long"))
-        .drop("_group", "_place", "_before")
+        grouped.withColumn("place", place)
+        .join(F.broadcast(offsets), same)
+        .select(*kept, (F.col("before") + F.col("place") - 1).cast("long").alias(slot_column))
     )
 
 
