@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.llm.tables import saved
+from linkgraph.llm.tables import free_name, saved
 
 # A line is boilerplate when it stands on more than this share of its site's pages ...
 MAX_SHARE = 0.05
@@ -68,16 +68,17 @@ def drop_boilerplate_lines(
     site form one site of their own; null texts stay null and count as one page.
     An empty table stays empty.
     """
+    site, keys, kept_lines = (free_name(pages, name) for name in ("_site", "_keys", "_kept"))
     boilerplate = saved(boilerplate_lines(pages, site_column, text_column, max_share, min_pages), "site-lines").select(
-        F.col("site").alias("_site"), F.col("line_keys").alias("_keys")
+        F.col("site").alias(site), F.col("line_keys").alias(keys)
     )
     text = F.col(f"`{text_column}`")
-    joined = pages.join(boilerplate, F.col(f"`{site_column}`").eqNullSafe(F.col("_site")), "left")
-    kept = F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains(F.col("_keys"), _line_key(line)), F.lit(False)))
-    touched = F.col("_keys").isNotNull() & text.isNotNull()
+    joined = pages.join(boilerplate, F.col(f"`{site_column}`").eqNullSafe(F.col(site)), "left")
+    kept = F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains(F.col(keys), _line_key(line)), F.lit(False)))
+    touched = F.col(keys).isNotNull() & text.isNotNull()
     return (
-        joined.withColumn("_kept", F.when(touched, kept))
-        .withColumn(dropped_column, F.when(touched, F.size(_lines(text)) - F.size("_kept")).otherwise(0))
-        .withColumn(text_column, F.when(F.col(dropped_column) > 0, F.array_join("_kept", "\n")).otherwise(text))
-        .drop("_site", "_keys", "_kept")
+        joined.withColumn(kept_lines, F.when(touched, kept))
+        .withColumn(dropped_column, F.when(touched, F.size(_lines(text)) - F.size(kept_lines)).otherwise(0))
+        .withColumn(text_column, F.when(F.col(dropped_column) > 0, F.array_join(kept_lines, "\n")).otherwise(text))
+        .drop(site, keys, kept_lines)
     )

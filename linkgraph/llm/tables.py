@@ -37,6 +37,14 @@ def rows_of(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a passing column that no column of the table has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _places(keys: np.ndarray) -> list[np.ndarray]:
     """The bits of each unsigned 64-bit key."""
     return [(mixed(keys + np.uint64(i)) >> np.uint64(64 - MAP_BITS)).astype(np.int64) for i in range(BITS_PER_KEY)]
