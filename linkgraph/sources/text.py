@@ -117,14 +117,15 @@ def write_numbered_ranking(
 ) -> DataFrame:
     """Like ``write_ranking``, and return what was written as ``line_no, value``.
 
-    Line numbers come from a distributed row numbering of the sorted ranking,
-    which is materialised once so the returned rows are exactly the written ones.
+    Line numbers come from a distributed row numbering of the sorted ranking.
+    The formatted lines are written once in parallel, so the returned rows are
+    exactly those of the file and its one writer task formats and sorts nothing.
     """
     numbered = number_rows(_ordered(ranking, single_file, parts), "line_no")
     lines = numbered.select(
         "line_no", F.concat_ws("\t", F.col("page"), java_double_text(F.col("score"))).alias("value")
     )
-    out = lines.sortWithinPartitions("line_no")
+    lines = out = reliable_checkpoint(lines.sortWithinPartitions("line_no"))
     if single_file:
         out = out.coalesce(1)
     out.select("value").write.mode("errorifexists").text(path)

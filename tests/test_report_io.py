@@ -47,6 +47,16 @@ def test_report_cut_off_scores_and_ties(spark, out_dir):
     )
 
 
+def test_one_report_file_is_copied_from_formatted_lines(spark, out_dir):
+    ranking = spark.range(2000).selectExpr("'p' || id as page", "id / 7.0D as score").repartition(8)
+    lines = write_numbered_ranking(ranking, out_dir)
+    assert len(glob.glob(f"{out_dir}/part-*")) == 1
+    assert text_of(out_dir).splitlines() == [row.value for row in lines.orderBy("line_no").collect()]
+    # Formatting happened once, before the single writer: nothing is left of it in the plan.
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Sort" not in plan
+
+
 def test_ranking_parts_concatenate_to_total_order(spark, out_dir):
     scores = spark.range(0, 500).select(
         F.format_string("p%03d", "id").alias("page"), ((F.col("id") % 37) / 1000.0).alias("score")
