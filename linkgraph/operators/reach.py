@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.operators.numbered import NumberedGraph
+from linkgraph.operators.numbered import NumberedGraph, kept_by
 from linkgraph.settings import written_table
 
 
@@ -43,11 +43,11 @@ def least_values(links: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``links`` has ``src, dst, steps``; ``starts`` has every page's ``id`` once,
     with a ``value`` where paths start. There is no limit on a path's length.
-    Give links as a table read from files: while few pages change Spark sends
-    those to the links, else it exchanges both and can split a hub's part.
+    The links stay in place by source; a round moves what changed and what arrives.
     Each round's state is written, so a lost executor costs one round at most.
     """
     state = written_table(starts.select("id", "value", F.col("value").isNotNull().alias("changed")), "least-values")
+    links = kept_by(links, "src")
     while not state.where("changed").isEmpty():
         moving = state.where("changed").select(F.col("id").alias("src"), "value")
         arrived = moving.join(links, on="src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("value") + F.col("steps")).alias("new"))
@@ -56,6 +56,7 @@ def least_values(links: DataFrame, starts: DataFrame) -> DataFrame:
             "id", F.when(better, F.col("new")).otherwise(F.col("value")).alias("value"), better.alias("changed")
         )
         state = written_table(state, "least-values")
+    links.unpersist()
     return state.select("id", "value")
 
 
