@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from linkgraph.llm import chat_roles
+from linkgraph.llm import chat_roles, quality_model
 from linkgraph.llm.curve_packing import hilbert_place, pack_documents
 from linkgraph.llm.maxent_model import score_texts
 from linkgraph.llm.quality_model import judge_quality
@@ -93,10 +93,20 @@ def test_quality_limit_of_a_rare_language(spark):
     rows += [(10_000 + i, " ".join(draw.choices(rare, k=30)), "cs") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     trusted = docs.where("doc_id < 10200").select("doc_id")
-    judged = judge_quality(docs, trusted, max_trusted=400, quantile=0.9).where("doc_id >= 10200").collect()
+    judged = judge_quality(docs, trusted, quantile=0.9).where("doc_id >= 10200").collect()
     assert len(judged) == 100 and sum(r["accepted"] for r in judged) >= 75
 
 
+def test_every_trusted_text_trains_the_model_and_sets_limits(spark, monkeypatch):
+    counted, scored = [], []
+    count, score = quality_model._count_ngrams, quality_model.add_perplexity
+    monkeypatch.setattr(quality_model, "_count_ngrams", lambda texts: counted.append(texts.count()) or count(texts))
+    monkeypatch.setattr(quality_model, "add_perplexity", lambda texts, *rest: scored.append(texts.count()) or score(texts, *rest))
+    docs = spark.range(90).selectExpr("id doc_id", "'some words of text ' || id text", "'en' lang")
+    judge_quality(docs, spark.range(80)).collect()
+    assert counted == [80] and scored[0] + scored[1] == 80 and min(scored) > 0
+
+
 def cheapest(given: list[int | None]) -> float:
     """Least repair cost by trying all role sequences."""
     best = math.inf
