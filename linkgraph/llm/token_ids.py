@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from linkgraph.llm.arrays import free_memory
 
 # Words kept by one Python worker, some 150 bytes each; then it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 # Seconds that a worker keeps an unused tokenizer for its next task.
 IDLE_SECONDS = 3
 
@@ -46,28 +46,24 @@ class WordTokenizer(dict):
         self.kind = np.dtype("<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4")
         letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {code: letters.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
-        self.merged: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
-        if plain:
-            ids = self._merged(plain[1].lower()) + (self._merged(plain[2]) if plain[2] else b"")
-        else:
+        if not plain:
             ids = np.array(self.full.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        elif text == plain[1].lower():
+            ids = self._merged(text)
+        else:
+            ids = self[plain[1].lower().encode()] + self._merged(plain[2])
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
     def _merged(self, part: str) -> bytes:
-        ids = self.merged.get(part)
-        if ids is None:
-            if len(self.merged) >= CACHED_WORDS:
-                self.merged.clear()
-            tokens = self.full.model.tokenize(part.translate(self.letters))
-            ids = self.merged[part] = np.array([token.id for token in tokens], self.kind).tobytes()
-        return ids
+        tokens = self.full.model.tokenize(part.translate(self.letters)) if part else []
+        return np.array([token.id for token in tokens], self.kind).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """All ids of a text; null and empty texts have none."""

@@ -15,7 +15,7 @@ from linkgraph.llm import chat_roles, quality_model
 from linkgraph.llm.curve_packing import hilbert_place, pack_documents
 from linkgraph.llm.maxent_model import score_texts
 from linkgraph.llm.quality_model import judge_quality
-from linkgraph.llm.token_ids import default_tokenizer
+from linkgraph.llm.token_ids import WordTokenizer, default_tokenizer
 
 
 def test_curve_visits_neighbours():
@@ -150,3 +150,12 @@ def test_repaired_conversations_are_legal_and_cheapest(spark, monkeypatch):
             state = role
         assert abs(cost - cheapest([chat_roles._role(r["given_role"]) for r in own])) < 1e-9
     assert chat_roles.repair_conversations(turns.limit(0)).collect() == []
+
+
+def test_a_word_is_kept_once():
+    tokenizer = WordTokenizer(default_tokenizer())
+    for text in ("Harbour", "harbour|", "the harbour, HARBOUR", "harbour"):
+        expected = tokenizer.full.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.ids(text), tokenizer.kind).tolist() == expected
+    held = [tokenizer, *(value for value in vars(tokenizer).values() if isinstance(value, dict))]
+    assert sum(key in ("harbour", b"harbour") for words in held for key in words) == 1
