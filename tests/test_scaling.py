@@ -49,6 +49,11 @@ def test_more_links_take_more_tasks(tables, monkeypatch):
     assert found.count() == 3000
 
 
+def test_a_task_gets_a_quarter_of_a_million_rows_at_most(spark):
+    rows = 250_000 * (settings.shuffle_partitions(spark) + 4)
+    assert settings.partitions_for(spark.range(rows)) == settings.shuffle_partitions(spark) + 4
+
+
 def test_rank_rounds_move_numbers_only(tables):
     links, pages = tables
     with prepare_rank_graph(links, pages) as graph:
