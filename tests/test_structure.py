@@ -127,6 +127,14 @@ def test_related_pages_with_cut_linkers(graphs, monkeypatch):
     assert {(r["page"], r["position"], r["title"], r["score"]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_pages_that_share_one_listing_only_do_not_meet(spark):
+    # Ten pages of one listing; each is on a longer listing of its own too.
+    listed = [(1000, page) for page in range(10)] + [(2000 + page, other) for page in range(10) for other in (page, *range(100 * page + 100, 100 * page + 111))]
+    held = neighbours._linked_pages(spark.createDataFrame(listed, "linker long, id long"))
+    met = neighbours._met_pages(held.where("linker < last").withColumn("linker", F.col("linker.linker")))
+    assert met.count() < 5
+
+
 def test_reached_within(graphs):
     graph, plain = graphs
     found = graph.titled(neighbours.reached_within(graph, 4)).collect()
