@@ -113,6 +113,15 @@ def test_core_numbers(graphs):
     assert found == {p: (len(plain.near[p]), core[p]) for p in plain.pages}
 
 
+def test_pages_hear_only_of_neighbours_with_lower_numbers(spark):
+    # A hub with 30 neighbours, two of which are neighbours of each other.
+    pairs = [(0, page) for page in range(1, 31)] + [(1, 2)]
+    had = {0: 30, 1: 2, 2: 2} | dict.fromkeys(range(3, 31), 1)
+    links = spark.createDataFrame([(x, y, had[y]) for a, b in pairs for x, y in ((a, b), (b, a))], "a long, b long, most long")
+    heard = neighbours._lower_numbers(links, spark.createDataFrame(list(had.items()), "id long, value long")).collect()
+    assert sorted(tuple(row) for row in heard) == [(0, 1)] * 28 + [(0, 2)] * 2
+
+
 def test_related_pages_with_cut_linkers(graphs, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 4)
     graph, plain = graphs
